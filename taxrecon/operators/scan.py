@@ -13,12 +13,15 @@ result in two levels:
 4. Only the first group of a partition can have rows in earlier partitions, so the offsets table
    has fewer rows than there are range partitions. That bound is why it may be broadcast.
 
-The range partitioning uses an explicit partition count, so adaptive execution does not coalesce
-it and the partition index seen by both branches is the same.
+Range bounds come from a random sample whose seed depends on the RDD, so two evaluations of the
+same range partitioning may disagree. The locally scanned rows are therefore checkpointed once
+(reliably, to the session's checkpoint directory) and both the summary and the final join read that
+one copy. This also cuts the lineage, so a lost executor never recomputes a different split.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +34,25 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def checkpoint_dir(spark) -> str:
+    """The session's checkpoint directory.
+
+    On a cluster it must be set (``spark.checkpoint.dir`` or ``setCheckpointDir``) to a shared
+    folder. Only a local session without one gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ordered scans")
+    made = tempfile.mkdtemp(prefix="taxrecon-checkpoints-")
+    sc.setCheckpointDir(made)
+    return made
+
+
 def scan_ranges(df: DataFrame, ranges: int | None = None) -> int:
     if ranges:
         return ranges
@@ -73,11 +95,14 @@ def prefix_scan(
     )
     upto_current = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged
+    checkpoint_dir(df.sparkSession)
     for name in sums:
         local = local.withColumn(f"{tmp[name]}_l", F.coalesce(F.sum(tmp[name]).over(upto), F.lit(0)))
     for name in carries:
         local = local.withColumn(f"{tmp[name]}_l", F.last(tmp[name], ignorenulls=True).over(upto_current))
 
+    local = local.checkpoint(eager=True)
+
     ordered_fields = [c.alias(f"o{i}") for i, c in enumerate(order_cols)]
     summary_aggs = [F.count(F.lit(1)).alias("__scan_rows")]
     for name in sums:
@@ -87,7 +112,7 @@ def prefix_scan(
         summary_aggs.append(
             F.max(F.when(v.isNotNull(), F.struct(*ordered_fields, v.alias("v"))))["v"].alias(f"{tmp[name]}_p")
         )
-    summary = ranged.groupBy(_PID, *keys).agg(*summary_aggs)
+    summary = local.groupBy(_PID, *keys).agg(*summary_aggs)
 
     before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offset_cols = [F.col(_PID), *key_cols, F.count(F.lit(1)).over(before).alias("__scan_before")]

@@ -1,0 +1,69 @@
+"""Helpers that compare a Spark report with its reference SQL run in DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = (
+    "daybook_lines", "ledger_accounts", "company_years", "filing_blocks", "withholding_rates",
+    "vendor_overrides", "section_labels", "label_replies",
+)
+
+
+def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def canon(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, decimal.Decimal, float)):
+        return round(float(v), 4)
+    if isinstance(v, (dt.datetime, dt.date)):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(canon(x) for x in v)
+    if hasattr(v, "tolist"):
+        return canon(v.tolist())
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(canon(x) for x in r) for r in df.collect()]
+
+
+def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
+    rel = con.sql(sql)
+    cols = rel.columns
+    missing = [c for c in columns if c not in cols]
+    if missing:
+        raise AssertionError(f"reference SQL lacks columns {missing}")
+    rows = rel.fetchall()
+    idx = [cols.index(c) for c in columns]
+    return [tuple(canon(r[i]) for i in idx) for r in rows]
+
+
+def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str:
+    a, b = Counter(spark_rows), Counter(duck_rows)
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    if not only_a and not only_b:
+        return ""
+    return (
+        f"spark rows {len(spark_rows)}, reference rows {len(duck_rows)}\n"
+        f"only in spark: {only_a}\nonly in reference: {only_b}"
+    )
