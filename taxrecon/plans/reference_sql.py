@@ -389,7 +389,7 @@ vp AS (
     arg_min(ledger, line_no) FILTER (WHERE {_CREDITOR} AND ledger IS NOT NULL) AS first_creditor,
     bool_or({_TAX_LINE}) AS has_tax,
     arg_min(amount, line_no) FILTER (WHERE {_TAX_LINE}) AS first_tax_amount,
-    arg_min(voucher_type, line_no) AS voucher_type
+    first(voucher_type ORDER BY line_no) AS voucher_type
   FROM daybook_lines GROUP BY entity, voucher_key
 ),
 posts AS (
@@ -510,7 +510,8 @@ tabs2 AS (
 ),
 arows AS (
   SELECT r.*, t.p_date, t.p_amount, t.p_tax, t.p_cno, t.p_cdate,
-    length(list_distinct(list_transform(r.cells, lambda x: coalesce({_strip('x')}, chr(0))))) = 1 AS is_banner
+    coalesce(length(list_distinct(list_transform(r.cells, lambda x: coalesce({_strip('x')}, chr(0))))) = 1, false)
+      AS is_banner
   FROM runs r JOIN tabs2 t ON t.doc = r.doc AND t.block_no = r.block_no
   WHERE t.status = 'accepted' AND r.kind = 'table' AND r.row_no > 0
 ),

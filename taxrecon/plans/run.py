@@ -32,6 +32,12 @@ class TaxRun:
         self.config = config or RunConfig()
         self.ranges = ranges
 
+    def use(self, stage: str, df: DataFrame) -> "TaxRun":
+        """Replace a stage by an already materialised table, such as one read back from storage;
+        later stages then build on it."""
+        self.__dict__[stage] = df
+        return self
+
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, **kwargs) -> "TaxRun":
         return cls(Books.from_dir(spark, base_dir), **kwargs)

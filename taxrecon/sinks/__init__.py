@@ -1 +1 @@
-"""taxrecon.sinks."""
+"""Sinks: versioned, atomically replaced result tables and the report publisher."""

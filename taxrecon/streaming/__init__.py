@@ -1 +1 @@
-"""taxrecon.streaming."""
+"""Structured Streaming jobs: continuous journal ingest and continuously revised booked tax."""
