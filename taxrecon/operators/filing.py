@@ -48,6 +48,7 @@ def filing_section_runs(blocks: DataFrame, ranges: int | None = None) -> DataFra
         sums={"run_no": F.when(F.col("__heading").isNotNull(), F.lit(1)).otherwise(F.lit(0))},
         carries={"section": F.col("__heading")},
         ranges=ranges,
+        bounds_on=["doc", *_ORDER],
     )
     return scanned.withColumn("run_no", F.col("run_no").cast("int")).drop("__heading")
 
@@ -95,7 +96,9 @@ def _positions(tables: DataFrame) -> DataFrame:
     )
 
 
-def filing_vendor_banners(runs: DataFrame, tables: DataFrame, ranges: int | None = None) -> DataFrame:
+def filing_vendor_banners(
+    runs: DataFrame, tables: DataFrame, ranges: int | None = None, blocks: DataFrame | None = None
+) -> DataFrame:
     """Rows after the header of accepted tables, with the vendor and tax id in force after them.
 
     A banner ``Name : PAN`` sets both; the values carry into later accepted tables until the next
@@ -105,7 +108,10 @@ def filing_vendor_banners(runs: DataFrame, tables: DataFrame, ranges: int | None
     rows = runs.filter((F.col("kind") == "table") & (F.col("row_no") > 0)).join(accepted, ["doc", "block_no"], "inner")
     rows = rows.withColumn("is_banner", is_banner(F.col("cells")))
     banner = F.when(F.col("is_banner"), banner_vendor(F.element_at(F.col("cells"), 1)))
-    scanned = prefix_scan(rows, ["doc", "run_no"], _ORDER, carries={"__in_force": banner}, ranges=ranges)
+    scanned = prefix_scan(
+        rows, ["doc", "run_no"], _ORDER, carries={"__in_force": banner}, ranges=ranges,
+        bounds_on=["doc", *_ORDER], bounds_source=blocks,
+    )
     return scanned.withColumn("vendor", F.coalesce(F.col("__in_force.vendor"), F.lit(""))).withColumn(
         "pan", F.coalesce(F.col("__in_force.pan"), F.lit(""))
     ).drop("__in_force")
@@ -164,7 +170,7 @@ def read_filings(blocks: DataFrame, ranges: int | None = None) -> dict[str, Data
     """All stages of the return extraction over one set of blocks."""
     runs = filing_section_runs(blocks, ranges)
     tables = filing_tables(runs)
-    banners = filing_vendor_banners(runs, tables, ranges)
+    banners = filing_vendor_banners(runs, tables, ranges, blocks)
     candidates = filing_rows(banners)
     return {
         "runs": runs,

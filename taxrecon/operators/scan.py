@@ -5,40 +5,41 @@ books one vendor can hold a tenth of all lines and one company a third of them,
 per vendor and row numbers per company would not scale that way. ``prefix_scan`` computes the same
 result in two levels:
 
-1. The rows are range-partitioned on (keys, order), so each range partition holds a contiguous
-   slice of the ordering; a large group spans many partitions.
-2. Inside each range partition a window computes the local running values per group.
-3. A small summary per (partition, group) gives each group's totals per partition; a window over
-   the summary turns them into the totals of all earlier partitions.
-4. Only the first group of a partition can have rows in earlier partitions, so the offsets table
-   has fewer rows than there are range partitions. That bound is why it may be broadcast.
-
-Range bounds come from a random sample whose seed depends on the RDD, so two evaluations of the
-same range partitioning may disagree. The locally scanned rows are therefore checkpointed once
-(reliably, to the session's checkpoint directory) and both the summary and the final join read that
-one copy. This also cuts the lineage, so a lost executor never recomputes a different split.
+1. Range buckets: the ordering is cut into ``n`` contiguous ranges by bounds taken from a small
+   sample, and every row gets the number of its range. A large group spans many buckets.
+2. Inside each (bucket, group) slice a window computes the local running values.
+3. A summary per (bucket, group) gives each slice's totals; a window over the summary turns them
+   into the totals of all earlier buckets of the group (the offsets), which are joined back.
+
+The bounds are computed once on the driver (at most ``40 * n`` sampled rows) and the bucket is a
+pure function of the row, found by binary search over the bounds. Every evaluation of the plan,
+including a recomputation after a lost executor, therefore puts each row in the same bucket; no
+intermediate result has to be materialised for the two branches to agree.
+
+Bounds may be sampled from a cheaper, narrower frame with the same ordering columns (for
+example the raw journal lines before any join), since any bounds give exact results; good
+bounds only make the slices even.
 """
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import tempfile
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "__scan_range"
-
-
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_BUCKET = "__scan_bucket"
+_SAMPLE_PER_BUCKET = 40
 
 
 def checkpoint_dir(spark) -> str:
-    """The session's checkpoint directory.
+    """The session's checkpoint directory, a shared folder for intermediate results.
 
-    On a cluster it must be set (``spark.checkpoint.dir`` or ``setCheckpointDir``) to a shared
-    folder. Only a local session without one gets a fresh folder of its own.
+    On a cluster it must be set (``spark.checkpoint.dir`` or ``setCheckpointDir``). Only a local
+    session without one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -47,7 +48,7 @@ def checkpoint_dir(spark) -> str:
             sc.setCheckpointDir(current)
         return current
     if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ordered scans")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     made = tempfile.mkdtemp(prefix="taxrecon-checkpoints-")
     sc.setCheckpointDir(made)
     return made
@@ -59,94 +60,171 @@ def scan_ranges(df: DataFrame, ranges: int | None = None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is not None, v) for v in row)
+
+
+def sample_bounds(source: DataFrame, columns: Sequence[str], n: int, seed: int = 17) -> list[tuple]:
+    """Up to ``n - 1`` increasing bound tuples that cut ``columns`` into ``n`` similar ranges."""
+    if n <= 1:
+        return []
+    narrow = source.select(*columns)
+    total = narrow.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, _SAMPLE_PER_BUCKET * n / total)
+    sample = sorted((tuple(r) for r in narrow.sample(False, fraction, seed).collect()), key=_sort_key)
+    if not sample:
+        return []
+    bounds: list[tuple] = []
+    for i in range(1, n):
+        b = sample[(i * len(sample)) // n]
+        if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
+            bounds.append(b)
+    return bounds
+
+
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"{v}L"
+    if isinstance(v, float):
+        return f"{v!r}D"
+    if isinstance(v, decimal.Decimal):
+        return f"{v}BD"
+    if isinstance(v, datetime.datetime):
+        return f"TIMESTAMP_NTZ'{v.isoformat(sep=' ')}'"
+    if isinstance(v, datetime.date):
+        return f"DATE'{v.isoformat()}'"
+    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def _less_than(cols: list[str], bound: tuple) -> str:
+    """SQL: row tuple < bound tuple, lexicographically, NULLs first."""
+    expr = "false"
+    for c, v in reversed(list(zip(cols, bound))):
+        col = f"`{c}`"
+        if v is None:
+            lt, eq = "false", f"{col} IS NULL"
+        else:
+            lit = _sql_literal(v)
+            lt = f"({col} IS NULL OR {col} < {lit})"
+            eq = f"({col} IS NOT NULL AND {col} = {lit})"
+        expr = f"({lt} OR ({eq} AND {expr}))"
+    return expr
+
+
+def bucket_of(cols: list[str], bounds: list[tuple]) -> Column:
+    """Index of the range a row falls in: binary search over the sorted bounds, as one expression."""
+
+    def search(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi) // 2
+        return f"CASE WHEN {_less_than(cols, bounds[mid])} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
+
+    return F.expr(f"CAST({search(0, len(bounds))} AS INT)")
+
+
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     *,
     sums: Mapping[str, Column] | None = None,
     carries: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
     include_current: bool = True,
     ranges: int | None = None,
+    bounds_on: Sequence[str] | None = None,
+    bounds_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add running sums and carried-forward values per group of ``keys`` in ``order``.
+    """Add running sums, carried-forward values and group totals per group of ``keys`` in ``order``.
 
     ``sums`` maps an output column to an expression whose running sum is wanted: inclusive of the
     current row when ``include_current``, else of the earlier rows only (0 for the first row).
     ``carries`` maps an output column to an expression whose latest non-NULL value up to and
     including the current row is wanted (NULL before the first one).
-    Rows that tie on (keys, order) are taken in an arbitrary but consistent order.
+    ``totals`` maps an output column to an expression whose sum over the whole group is wanted on
+    every row.
+    The range buckets are cut on ``bounds_on`` (default: the order columns), which must be
+    non-decreasing along ``order`` within each group; bounds are sampled from ``bounds_source``
+    (default: ``df``). Rows that tie on (keys, order) are taken in an arbitrary order.
     """
     sums = dict(sums or {})
     carries = dict(carries or {})
+    totals = dict(totals or {})
     n = scan_ranges(df, ranges)
-    order_cols = [_as_col(c) for c in order]
-    key_cols = [F.col(k) for k in keys]
-
-    tmp = {name: f"__scan_v_{i}" for i, name in enumerate(list(sums) + list(carries))}
-    base = df
-    for name, expr in list(sums.items()) + list(carries.items()):
-        base = base.withColumn(tmp[name], expr)
-    ranged = base.repartitionByRange(n, *key_cols, *order_cols).withColumn(_PID, F.spark_partition_id())
-
-    local_window = Window.partitionBy(_PID, *keys).orderBy(*order_cols)
-    upto = local_window.rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if include_current else -1
-    )
-    upto_current = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged
-    checkpoint_dir(df.sparkSession)
-    for name in sums:
-        local = local.withColumn(f"{tmp[name]}_l", F.coalesce(F.sum(tmp[name]).over(upto), F.lit(0)))
-    for name in carries:
-        local = local.withColumn(f"{tmp[name]}_l", F.last(tmp[name], ignorenulls=True).over(upto_current))
+    cut = list(bounds_on or order)
+    bounds = sample_bounds(bounds_source if bounds_source is not None else df, cut, n)
+    order_cols = [F.col(c) for c in order]
 
-    local = local.checkpoint(eager=True)
+    tmp = {name: f"__scan_v_{i}" for i, name in enumerate(list(sums) + list(carries) + list(totals))}
+    values = [expr.alias(tmp[name]) for name, expr in list(sums.items()) + list(carries.items()) + list(totals.items())]
+    base = df.select("*", *values, bucket_of(cut, bounds).alias(_BUCKET))
+
+    local_window = Window.partitionBy(_BUCKET, *keys).orderBy(*order_cols)
+    upto = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+    upto_current = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = base.select(
+        "*",
+        *[F.coalesce(F.sum(tmp[name]).over(upto), F.lit(0)).alias(f"{tmp[name]}_l") for name in sums],
+        *[F.last(tmp[name], ignorenulls=True).over(upto_current).alias(f"{tmp[name]}_l") for name in carries],
+    )
 
-    ordered_fields = [c.alias(f"o{i}") for i, c in enumerate(order_cols)]
     summary_aggs = [F.count(F.lit(1)).alias("__scan_rows")]
-    for name in sums:
-        summary_aggs.append(F.sum(tmp[name]).alias(f"{tmp[name]}_p"))
+    summary_aggs += [F.sum(tmp[name]).alias(f"{tmp[name]}_p") for name in list(sums) + list(totals)]
+    ordered = [c.alias(f"o{i}") for i, c in enumerate(order_cols)]
     for name in carries:
         v = F.col(tmp[name])
-        summary_aggs.append(
-            F.max(F.when(v.isNotNull(), F.struct(*ordered_fields, v.alias("v"))))["v"].alias(f"{tmp[name]}_p")
-        )
-    summary = local.groupBy(_PID, *keys).agg(*summary_aggs)
-
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [F.col(_PID), *key_cols, F.count(F.lit(1)).over(before).alias("__scan_before")]
-    for name in sums:
-        offset_cols.append(F.sum(f"{tmp[name]}_p").over(before).alias(f"{tmp[name]}_o"))
-    for name in carries:
-        offset_cols.append(F.last(f"{tmp[name]}_p", ignorenulls=True).over(before).alias(f"{tmp[name]}_o"))
-    offsets = summary.select(*offset_cols).filter(F.col("__scan_before") > 0).drop("__scan_before")
-
-    right = offsets.alias("__scan_off")
-    cond = [F.col(f"__scan_loc.{_PID}") == F.col(f"__scan_off.{_PID}")]
+        summary_aggs.append(F.max(F.when(v.isNotNull(), F.struct(*ordered, v.alias("v"))))["v"].alias(f"{tmp[name]}_p"))
+    summary = base.groupBy(_BUCKET, *keys).agg(*summary_aggs)
+
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(
+        _BUCKET,
+        *keys,
+        F.count(F.lit(1)).over(before).alias("__scan_before"),
+        *[F.sum(f"{tmp[name]}_p").over(before).alias(f"{tmp[name]}_o") for name in sums],
+        *[F.last(f"{tmp[name]}_p", ignorenulls=True).over(before).alias(f"{tmp[name]}_o") for name in carries],
+    ).filter(F.col("__scan_before") > 0)
+
+    cond = [F.col(f"__scan_loc.{_BUCKET}") == F.col(f"__scan_off.{_BUCKET}")]
     cond += [F.col(f"__scan_loc.{k}").eqNullSafe(F.col(f"__scan_off.{k}")) for k in keys]
-    joined = local.alias("__scan_loc").join(F.broadcast(right), cond, "left")
-
+    joined = local.alias("__scan_loc").join(offsets.alias("__scan_off"), cond, "left")
     out_cols = [F.col(f"__scan_loc.{c}") for c in df.columns]
-    for name in sums:
-        out_cols.append(
-            (F.col(f"__scan_loc.{tmp[name]}_l") + F.coalesce(F.col(f"__scan_off.{tmp[name]}_o"), F.lit(0))).alias(name)
-        )
-    for name in carries:
-        out_cols.append(
-            F.coalesce(F.col(f"__scan_loc.{tmp[name]}_l"), F.col(f"__scan_off.{tmp[name]}_o")).alias(name)
-        )
-    return joined.select(*out_cols)
+    out_cols += [
+        (F.col(f"__scan_loc.{tmp[n_]}_l") + F.coalesce(F.col(f"__scan_off.{tmp[n_]}_o"), F.lit(0))).alias(n_)
+        for n_ in sums
+    ]
+    out_cols += [
+        F.coalesce(F.col(f"__scan_loc.{tmp[n_]}_l"), F.col(f"__scan_off.{tmp[n_]}_o")).alias(n_) for n_ in carries
+    ]
+    out = joined.select(*out_cols)
+    if totals:
+        group = summary.groupBy(*keys).agg(*[F.sum(f"{tmp[n_]}_p").alias(f"__scan_t_{i}") for i, n_ in enumerate(totals)])
+        cond = [F.col(f"__scan_out.{k}").eqNullSafe(F.col(f"__scan_grp.{k}")) for k in keys]
+        cols = [F.col(f"__scan_out.{c}") for c in out.columns]
+        cols += [F.col(f"__scan_grp.__scan_t_{i}").alias(n_) for i, n_ in enumerate(totals)]
+        out = out.alias("__scan_out").join(group.alias("__scan_grp"), cond, "left").select(*cols)
+    return out
 
 
 def sequence_number(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     name: str,
     *,
     ranges: int | None = None,
+    bounds_source: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows from 1 per group of ``keys`` in ``order``, without gaps, as a long."""
-    out = prefix_scan(df, keys, order, sums={name: F.lit(1).cast("long")}, ranges=ranges)
+    out = prefix_scan(
+        df, keys, order, sums={name: F.lit(1).cast("long")}, ranges=ranges, bounds_source=bounds_source
+    )
     return out.withColumn(name, F.col(name).cast("long"))

@@ -35,7 +35,7 @@ from taxrecon.functions import (
     zero_money,
 )
 from taxrecon.operators.lines import expense_lines, first_creditors, usable_party
-from taxrecon.operators.scan import prefix_scan, sequence_number
+from taxrecon.operators.scan import prefix_scan
 
 
 def attach_vendor(expenses: DataFrame, daybook: DataFrame) -> DataFrame:
@@ -43,31 +43,27 @@ def attach_vendor(expenses: DataFrame, daybook: DataFrame) -> DataFrame:
     else ``Unassigned``; ``vendor_source`` says which."""
     with_creditor = expenses.join(first_creditors(daybook), ["entity", "voucher_key"], "left")
     party_ok = usable_party("party")
-    return (
-        with_creditor.withColumn(
-            "vendor",
-            F.when(party_ok, F.col("party"))
-            .when(F.col("first_creditor").isNotNull(), F.col("first_creditor"))
+    has_creditor = F.col("first_creditor").isNotNull()
+    return with_creditor.withColumns(
+        {
+            "vendor": F.when(party_ok, F.col("party"))
+            .when(has_creditor, F.col("first_creditor"))
             .otherwise(F.lit(UNASSIGNED)),
-        )
-        .withColumn(
-            "vendor_source",
-            F.when(party_ok, F.lit("party"))
-            .when(F.col("first_creditor").isNotNull(), F.lit("creditor"))
+            "vendor_source": F.when(party_ok, F.lit("party"))
+            .when(has_creditor, F.lit("creditor"))
             .otherwise(F.lit("none")),
-        )
-        .drop("first_creditor")
-    )
+        }
+    ).drop("first_creditor")
 
 
 def attach_pan(expenses: DataFrame, pan_map: DataFrame) -> DataFrame:
     """Tax id of each line's vendor from the same entity's ledger master, by compact name key."""
     keyed = expenses.withColumn("name_key", compact_key("vendor"))
     right = pan_map.select("entity", "name_key", F.col("pan").alias("__pan"))
+    pan = F.coalesce(F.col("__pan"), F.lit(PAN_NOT_FOUND))
     return (
         keyed.join(right, ["entity", "name_key"], "left")
-        .withColumn("pan", F.coalesce(F.col("__pan"), F.lit(PAN_NOT_FOUND)))
-        .withColumn("pan_type", pan_type("pan"))
+        .withColumns({"pan": pan, "pan_type": pan_type(pan)})
         .drop("__pan")
     )
 
@@ -89,33 +85,54 @@ def attach_sections(
         F.col("section").alias("ov_section"),
         F.col("reason_text").alias("ov_reason"),
     )
-    df = expenses.withColumn("__key", normalize_ledger("ledger"))
-    df = df.join(lab, "__key", "left").withColumn("mapped_section", F.coalesce("__label", F.lit(NO_SECTION)))
-    df = df.join(turnover, "entity", "left").withColumn(
-        "gated_section",
-        F.when(
-            (F.col("mapped_section") == GOODS_SECTION) & ~F.coalesce(F.col("__turnover"), F.lit(False)),
-            F.lit(NO_SECTION),
-        ).otherwise(F.col("mapped_section")),
-    )
-    df = df.withColumn("__vendor_key", fold_key("vendor")).join(ov, "__vendor_key", "left")
-    df = df.withColumn("overridden", F.col("ov_reason").isNotNull()).withColumn(
-        "section", F.coalesce(F.col("ov_section"), F.col("gated_section"))
+    df = expenses.withColumns({"__key": normalize_ledger("ledger"), "__vendor_key": fold_key("vendor")})
+    df = df.join(lab, "__key", "left").join(turnover, "entity", "left").join(ov, "__vendor_key", "left")
+    mapped = F.coalesce("__label", F.lit(NO_SECTION))
+    gated = F.when(
+        (mapped == GOODS_SECTION) & ~F.coalesce(F.col("__turnover"), F.lit(False)), F.lit(NO_SECTION)
+    ).otherwise(mapped)
+    df = df.withColumns(
+        {
+            "mapped_section": mapped,
+            "gated_section": gated,
+            "overridden": F.col("ov_reason").isNotNull(),
+            "section": F.coalesce(F.col("ov_section"), gated),
+        }
     )
     return df.drop("__key", "__label", "__turnover", "__vendor_key", "ov_section")
 
 
-def attach_vendor_totals(expenses: DataFrame) -> DataFrame:
-    """Signed total of each (entity, raw vendor, section) over the whole input, on every line;
-    NULL for section ``NA``. An aggregate joined back, so a large vendor is pre-aggregated on the
-    map side and its lines can be split by adaptive skew handling."""
-    keys = ["entity", "vendor", "section"]
-    totals = expenses.groupBy(*keys).agg(F.sum("amount").cast(MONEY).alias("__total"))
-    return (
-        expenses.join(totals, keys, "left")
-        .withColumn("vendor_total", F.when(F.col("section") != NO_SECTION, F.col("__total")))
-        .drop("__total")
+def attach_vendor_totals(
+    expenses: DataFrame, ranges: int | None = None, bounds_source: DataFrame | None = None
+) -> DataFrame:
+    """Per line, two figures of its (entity, raw vendor, section) group, from one skew-safe scan:
+
+    * ``vendor_total``: the signed total of the group over the whole input (NULL for section
+      ``NA``);
+    * ``prior``: for goods (194Q) lines, the sum of the group's earlier lines in (month, voucher,
+      line) order, applicable or not; copies of one line follow each other. NULL otherwise.
+
+    Both come from one skew-safe scan. Its range bounds are sampled from ``bounds_source`` (the
+    plain expense lines, cheaper than the joined frame) when given.
+    """
+    order = ["month", "voucher_key", "line_no"] + (["row_tag"] if "row_tag" in expenses.columns else [])
+    scanned = prefix_scan(
+        expenses,
+        ["entity", "vendor", "section"],
+        order,
+        sums={"prior": F.col("amount")},
+        totals={"__total": F.col("amount")},
+        include_current=False,
+        ranges=ranges,
+        bounds_on=["entity", *order],
+        bounds_source=bounds_source,
     )
+    return scanned.withColumns(
+        {
+            "vendor_total": F.when(F.col("section") != NO_SECTION, F.col("__total").cast(MONEY)),
+            "prior": F.when(F.col("section") == GOODS_SECTION, F.col("prior").cast(MONEY)),
+        }
+    ).drop("__total")
 
 
 def _limit_text(limit: Column) -> Column:
@@ -140,9 +157,9 @@ def attach_applicability(expenses: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("rate_individual").alias("__rate_individual"),
     )
     df = expenses.join(r, expenses["section"] == r["__rate_section"], "left").drop("__rate_section")
-    df = df.withColumn("limit1", F.coalesce(F.col("__limit1"), F.lit(0).cast(MONEY))).drop("__limit1")
+    limit1 = F.coalesce(F.col("__limit1"), F.lit(0).cast(MONEY))
     s = F.upper(strip("section"))
-    above1 = F.coalesce(F.abs(F.col("vendor_total")) >= F.col("limit1"), F.lit(False))
+    above1 = F.coalesce(F.abs(F.col("vendor_total")) >= limit1, F.lit(False))
     above2 = F.coalesce(F.col("limit2").isNotNull() & (F.abs(F.col("amount")) >= F.col("limit2")), F.lit(False))
     rule_applicable = F.when(s.isin("", NO_SECTION, SALARY_SECTION), F.lit(False)).otherwise(above1 | above2)
     rule_reason = (
@@ -152,18 +169,21 @@ def attach_applicability(expenses: DataFrame, rates: DataFrame) -> DataFrame:
         .when(above2, F.concat(F.lit("Above Limit 2 ("), _limit_text(F.col("limit2")), F.lit(")")))
         .otherwise(F.lit("Below Limits"))
     )
-    df = df.withColumn("rule_applicable", rule_applicable)
-    df = df.withColumn(
-        "applicable",
-        F.when(F.col("ov_applicable").isNotNull(), F.col("ov_applicable") == "Yes").otherwise(F.col("rule_applicable")),
-    )
-    df = df.withColumn("reason", F.when(F.col("overridden"), F.col("ov_reason")).otherwise(rule_reason))
+    applicable = F.when(F.col("ov_applicable").isNotNull(), F.col("ov_applicable") == "Yes").otherwise(rule_applicable)
     rate = (
-        F.when(~F.col("applicable"), F.lit(0).cast(RATE))
+        F.when(~applicable, F.lit(0).cast(RATE))
         .when(F.col("pan_type") == "P", F.coalesce(F.col("__rate_individual"), F.lit(0).cast(RATE)))
         .otherwise(F.coalesce(F.col("__rate"), F.lit(0).cast(RATE)))
     )
-    return df.withColumn("rate", rate.cast(RATE)).drop("__rate", "__rate_individual")
+    return df.withColumns(
+        {
+            "limit1": limit1,
+            "rule_applicable": rule_applicable,
+            "applicable": applicable,
+            "reason": F.when(F.col("overridden"), F.col("ov_reason")).otherwise(rule_reason),
+            "rate": rate.cast(RATE),
+        }
+    ).drop("__limit1", "__rate", "__rate_individual")
 
 
 def threshold_base(prior: Column, amount: Column, applicable: Column, threshold: int) -> Column:
@@ -184,38 +204,22 @@ def threshold_base(prior: Column, amount: Column, applicable: Column, threshold:
     )
 
 
-def goods_running_totals(goods_lines: DataFrame, ranges: int | None = None) -> DataFrame:
-    """``prior``: the sum of the same entity and raw vendor's earlier goods lines, applicable or
-    not, in (month, voucher, line) order; copies of one line follow each other."""
-    order = ["month", "voucher_key", "line_no"] + (["row_tag"] if "row_tag" in goods_lines.columns else [])
-    scanned = prefix_scan(
-        goods_lines, ["entity", "vendor"], order, sums={"prior": F.col("amount")}, include_current=False, ranges=ranges
-    )
-    return scanned.withColumn("prior", F.col("prior").cast(MONEY))
-
-
-def attach_tax(expenses: DataFrame, threshold: int = GOODS_THRESHOLD, ranges: int | None = None) -> DataFrame:
-    """Whole-rupee tax of every line: flat rate per line outside 194Q, threshold rule inside it.
-
-    The two kinds are computed separately and concatenated; no join is needed.
-    """
+def attach_tax(expenses: DataFrame, threshold: int = GOODS_THRESHOLD) -> DataFrame:
+    """Whole-rupee tax of every line: flat rate per line outside 194Q, threshold rule inside it
+    (using ``prior`` from ``attach_vendor_totals``)."""
     is_goods = F.col("section") == GOODS_SECTION
-    flat = (
-        expenses.filter(~is_goods)
-        .withColumn("prior", F.lit(None).cast(MONEY))
-        .withColumn("base", F.when(F.col("applicable"), F.col("amount")).otherwise(zero_money()).cast(MONEY))
-    )
-    goods = goods_running_totals(expenses.filter(is_goods), ranges).withColumn(
-        "base", threshold_base(F.col("prior"), F.col("amount"), F.col("applicable"), threshold)
-    )
-    both = flat.unionByName(goods)
-    return both.withColumn("tax", round_away(percent_of(F.col("base"), F.col("rate"))))
+    flat = F.when(F.col("applicable"), F.col("amount")).otherwise(zero_money()).cast(MONEY)
+    base = F.when(is_goods, threshold_base(F.col("prior"), F.col("amount"), F.col("applicable"), threshold)).otherwise(flat)
+    return expenses.withColumns({"base": base, "tax": round_away(percent_of(base, F.col("rate")))})
 
 
 def number_expense_rows(expenses: DataFrame, ranges: int | None = None) -> DataFrame:
     """``row_no`` from 1 per entity in (voucher, line) order, copies numbered consecutively."""
     order = ["voucher_key", "line_no"] + (["row_tag"] if "row_tag" in expenses.columns else [])
-    return sequence_number(expenses, ["entity"], order, "row_no", ranges=ranges)
+    out = prefix_scan(
+        expenses, ["entity"], order, sums={"row_no": F.lit(1).cast("long")}, ranges=ranges, bounds_on=["entity", *order]
+    )
+    return out.withColumn("row_no", F.col("row_no").cast("long"))
 
 
 def compute_expenses(
@@ -234,12 +238,29 @@ def compute_expenses(
     df = expense_lines(daybook)
     if with_row_numbers:
         df = number_expense_rows(df, ranges)
-    df = attach_vendor(df, daybook)
+    return rule_chain(df, daybook, pan_map, labels, company_years, overrides, rates, threshold=threshold, ranges=ranges)
+
+
+def rule_chain(
+    lines: DataFrame,
+    daybook: DataFrame,
+    pan_map: DataFrame,
+    labels: DataFrame,
+    company_years: DataFrame,
+    overrides: DataFrame,
+    rates: DataFrame,
+    *,
+    threshold: int = GOODS_THRESHOLD,
+    ranges: int | None = None,
+    bounds_source: DataFrame | None = None,
+) -> DataFrame:
+    """The rules, in order, over selected expense lines."""
+    df = attach_vendor(lines, daybook)
     df = attach_pan(df, pan_map)
     df = attach_sections(df, labels, company_years, overrides)
-    df = attach_vendor_totals(df)
+    df = attach_vendor_totals(df, ranges, bounds_source)
     df = attach_applicability(df, rates)
-    return attach_tax(df, threshold, ranges)
+    return attach_tax(df, threshold)
 
 
 EXPENSE_REPORT_COLUMNS = (

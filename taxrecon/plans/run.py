@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +23,33 @@ from taxrecon.operators import rules as ru
 from taxrecon.operators import withholding as wh
 from taxrecon.operators.lines import expense_lines, voucher_profile
 from taxrecon.plans.inputs import Books
+from taxrecon.sources.schemas import DAYBOOK_CORE
+from taxrecon.sources.tables import ROW_TAG
 
 
 class TaxRun:
-    """All stages of one run. ``ranges`` sets the number of range partitions of ordered scans."""
-
-    def __init__(self, books: Books, config: RunConfig | None = None, ranges: int | None = None):
+    """All stages of one run. ``ranges`` sets the number of range partitions of ordered scans.
+
+    The journal is read once per run: projected to the columns the rules use, hash-partitioned by
+    (entity, voucher) and kept (memory, spilling to disk) while the run's reports are built. Every
+    per-voucher aggregate and voucher join then reuses that partitioning instead of shuffling
+    again, and the many branches of a report read one copy instead of rescanning the files.
+    ``close`` releases it.
+    """
+
+    def __init__(
+        self, books: Books, config: RunConfig | None = None, ranges: int | None = None, keep_journal: bool = True
+    ):
         self.books = books
         self.config = config or RunConfig()
         self.ranges = ranges
+        cols = [c for c in DAYBOOK_CORE + (ROW_TAG,) if c in books.daybook.columns]
+        journal = books.daybook.select(*cols).repartition("entity", "voucher_key")
+        self.daybook = journal.persist(StorageLevel.MEMORY_AND_DISK) if keep_journal else journal
+
+    def close(self) -> None:
+        """Release the kept journal."""
+        self.daybook.unpersist()
 
     def use(self, stage: str, df: DataFrame) -> "TaxRun":
         """Replace a stage by an already materialised table, such as one read back from storage;
@@ -66,11 +85,11 @@ class TaxRun:
     # Expense report --------------------------------------------------------------------------
     @cached_property
     def expense_lines(self) -> DataFrame:
-        return expense_lines(self.books.daybook, self.config.expense_groups)
+        return expense_lines(self.daybook, self.config.expense_groups)
 
     @cached_property
     def vendored(self) -> DataFrame:
-        return wh.attach_vendor(self.expense_lines, self.books.daybook)
+        return wh.attach_vendor(self.expense_lines, self.daybook)
 
     @cached_property
     def with_pans(self) -> DataFrame:
@@ -82,7 +101,7 @@ class TaxRun:
 
     @cached_property
     def totalled(self) -> DataFrame:
-        return wh.attach_vendor_totals(self.sectioned)
+        return wh.attach_vendor_totals(self.sectioned, self.ranges, self.expense_lines)
 
     @cached_property
     def applicability(self) -> DataFrame:
@@ -90,12 +109,21 @@ class TaxRun:
 
     @cached_property
     def taxed(self) -> DataFrame:
-        return wh.attach_tax(self.applicability, self.config.goods_threshold, self.ranges)
+        return wh.attach_tax(self.applicability, self.config.goods_threshold)
+
+    @cached_property
+    def numbered_lines(self) -> DataFrame:
+        """Expense lines with their report row number (numbered before the rules, while narrow)."""
+        return wh.number_expense_rows(self.expense_lines, self.ranges)
 
     @cached_property
     def expenses(self) -> DataFrame:
         """Every expense line with all rule columns and its report row number."""
-        return wh.number_expense_rows(self.taxed, self.ranges)
+        return wh.rule_chain(
+            self.numbered_lines, self.daybook, self.pan_map, self.labels, self.books.company_years,
+            self.overrides, self.rates, threshold=self.config.goods_threshold, ranges=self.ranges,
+            bounds_source=self.expense_lines,
+        )
 
     @cached_property
     def expense_report(self) -> DataFrame:
@@ -104,15 +132,15 @@ class TaxRun:
     # Books side ------------------------------------------------------------------------------
     @cached_property
     def profile(self) -> DataFrame:
-        return voucher_profile(self.books.daybook)
+        return voucher_profile(self.daybook)
 
     @cached_property
     def postings(self) -> DataFrame:
-        return bk.booked_tax_postings(self.books.daybook, self.profile)
+        return bk.booked_tax_postings(self.daybook, self.profile)
 
     @cached_property
     def not_considered(self) -> DataFrame:
-        return bk.not_considered_vouchers(self.books.daybook, self.profile)
+        return bk.not_considered_vouchers(self.daybook, self.profile)
 
     @cached_property
     def booked_by_month(self) -> DataFrame:
@@ -159,7 +187,7 @@ class TaxRun:
 
     @cached_property
     def multi_creditor(self) -> DataFrame:
-        return ex.multi_creditor_vouchers(self.books.daybook)
+        return ex.multi_creditor_vouchers(self.daybook)
 
     def reports(self) -> dict[str, DataFrame]:
         """Every published table of a run, by name."""
@@ -167,7 +195,7 @@ class TaxRun:
         final = self.final_reco
         return {
             "rule_rejections": self.rule_rejections,
-            "section_map": cl.map_ledger_sections(self.books.daybook, self.books.labels),
+            "section_map": cl.map_ledger_sections(self.daybook, self.books.labels),
             "expenses": self.expense_report,
             "unassigned_expense_lines": self.unassigned,
             "missing_pan_vendors": self.missing_pan,

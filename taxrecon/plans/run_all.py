@@ -60,8 +60,9 @@ def run_all(
     cache = read_current(spark, f"{out}/section_cache")
 
     run = TaxRun(replace(books, daybook=lines, labels=cache))
-    write_version(run.taxed, f"{out}/expense_lines_taxed", 0, partition_by=("entity",))
-    run.use("taxed", read_current(spark, f"{out}/expense_lines_taxed"))
+    write_version(run.expenses, f"{out}/expense_lines_taxed", 0, partition_by=("entity",))
+    taxed = read_current(spark, f"{out}/expense_lines_taxed")
+    run.use("taxed", taxed).use("expenses", taxed)
 
     tables = {
         "quarantine": loaded["quarantine"],

@@ -52,12 +52,30 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, table: str, *, tag_rows: bool = False) -> DataFrame:
-    """Read one input table stored as Parquet, checked against its fixed schema.
-
-    With ``tag_rows`` the rows carry ``row_tag``, a hash of their file and row position.
+def _storage_schema(schema: T.StructType) -> T.StructType:
+    """The schema as stored: local timestamps are written as instants and read back in UTC."""
+    return T.StructType(
+        [
+            T.StructField(f.name, T.TimestampType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType, True)
+            for f in schema.fields
+        ]
+    )
+
+
+def read_table(
+    spark: SparkSession, path: str, table: str, *, tag_rows: bool = False, verify: bool = False
+) -> DataFrame:
+    """Read one input table stored as Parquet with its fixed schema.
+
+    With ``verify`` the file's own schema is read first and a missing or retyped column fails the
+    read (ingest does this); otherwise the declared schema is applied directly, which saves a
+    schema-discovery job per table. With ``tag_rows`` the rows carry ``row_tag``, a hash of their
+    file and row position.
     """
-    raw = spark.read.parquet(path)
+    if verify:
+        raw = spark.read.parquet(path)
+    else:
+        raw = spark.read.schema(_storage_schema(TABLES[table])).parquet(path)
     if not tag_rows:
         return check_schema(raw, TABLES[table], table)
     tag = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from books import LABELS, RATES, books
 from taxrecon.plans.run import TaxRun
-from taxrecon.operators.withholding import goods_running_totals, threshold_base
+from taxrecon.operators.withholding import threshold_base
 
 from hypothesis import given, settings, strategies as st
 

@@ -30,12 +30,12 @@ def test_prefix_scan_matches_brute_force(spark):
         key = "hot" if rnd.random() < 0.4 else f"k{rnd.randint(0, 40)}"
         order = rnd.randint(0, 50) if key != "hot" else 7  # the hot key is also one tie group
         mark = f"m{i}" if rnd.random() < 0.05 else None
-        rows.append((key, order, rnd.randint(-5, 9), i, mark))
+        rows.append((key if i % 97 else "it's \\ odd", order, rnd.randint(-5, 9), i, mark))
     df = spark.createDataFrame(rows, "k string, o int, v int, tag long, mark string")
-    for exclusive in (False, True):
+    for exclusive, cut in ((False, None), (True, ["k", "o", "tag"])):
         got = prefix_scan(
             df, ["k"], ["o", "tag"], sums={"s": F.col("v")}, carries={"c": F.col("mark")},
-            include_current=not exclusive, ranges=7,
+            include_current=not exclusive, ranges=7, bounds_on=cut,
         ).collect()
         want = brute(rows, exclusive)
         assert len(got) == len(rows)

@@ -32,7 +32,7 @@ def test_schema_check_fails_on_retyped_column(spark, data_dir, scratch):
     path = os.path.join(scratch, "ledgers")
     src.withColumn("alter_id", F.col("alter_id").cast("string")).write.parquet(path)
     with pytest.raises(SchemaMismatch):
-        read_table(spark, path, "ledger_accounts")
+        read_table(spark, path, "ledger_accounts", verify=True)
 
 
 def _xlsx(rows):
