@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-import oracle
+import duck_compare
 from taxrecon.plans import queries as q
 from taxrecon.plans.reference_sql import reference_sql
 
@@ -17,8 +17,8 @@ ODD_NAMES = [
 
 def check(spark, base, name):
     df = getattr(q, name)(spark, base)
-    con = oracle.duck(base)
-    msg = oracle.diff(oracle.rows_of_spark(df), oracle.rows_of_duck(con, reference_sql()[name], df.columns))
+    con = duck_compare.duck(base)
+    msg = duck_compare.diff(duck_compare.rows_of_spark(df), duck_compare.rows_of_duck(con, reference_sql()[name], df.columns))
     assert not msg, msg
 
 
