@@ -142,6 +142,7 @@ def prefix_scan(
     ranges: int | None = None,
     bounds_on: Sequence[str] | None = None,
     bounds_source: DataFrame | None = None,
+    nullable_keys: bool = False,
 ) -> DataFrame:
     """Add running sums, carried-forward values and group totals per group of ``keys`` in ``order``.
 
@@ -154,7 +155,13 @@ def prefix_scan(
     The range buckets are cut on ``bounds_on`` (default: the order columns), which must be
     non-decreasing along ``order`` within each group; bounds are sampled from ``bounds_source``
     (default: ``df``). Rows that tie on (keys, order) are taken in an arbitrary order.
+    Key columns are matched with plain equality, which lets the joins reuse the window's
+    partitioning; pass ``nullable_keys`` when a key column may be NULL.
     """
+
+    def same(left: Column, right: Column) -> Column:
+        return left.eqNullSafe(right) if nullable_keys else left == right
+
     sums = dict(sums or {})
     carries = dict(carries or {})
     totals = dict(totals or {})
@@ -194,7 +201,7 @@ def prefix_scan(
     ).filter(F.col("__scan_before") > 0)
 
     cond = [F.col(f"__scan_loc.{_BUCKET}") == F.col(f"__scan_off.{_BUCKET}")]
-    cond += [F.col(f"__scan_loc.{k}").eqNullSafe(F.col(f"__scan_off.{k}")) for k in keys]
+    cond += [same(F.col(f"__scan_loc.{k}"), F.col(f"__scan_off.{k}")) for k in keys]
     joined = local.alias("__scan_loc").join(offsets.alias("__scan_off"), cond, "left")
     out_cols = [F.col(f"__scan_loc.{c}") for c in df.columns]
     out_cols += [
@@ -207,7 +214,7 @@ def prefix_scan(
     out = joined.select(*out_cols)
     if totals:
         group = summary.groupBy(*keys).agg(*[F.sum(f"{tmp[n_]}_p").alias(f"__scan_t_{i}") for i, n_ in enumerate(totals)])
-        cond = [F.col(f"__scan_out.{k}").eqNullSafe(F.col(f"__scan_grp.{k}")) for k in keys]
+        cond = [same(F.col(f"__scan_out.{k}"), F.col(f"__scan_grp.{k}")) for k in keys]
         cols = [F.col(f"__scan_out.{c}") for c in out.columns]
         cols += [F.col(f"__scan_grp.__scan_t_{i}").alias(n_) for i, n_ in enumerate(totals)]
         out = out.alias("__scan_out").join(group.alias("__scan_grp"), cond, "left").select(*cols)

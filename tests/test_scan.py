@@ -54,6 +54,14 @@ def test_sequence_number_dense_per_key(spark):
     assert [n for _, _, n in order] == list(range(1, 201))
 
 
+def test_nullable_keys(spark):
+    rows = [(None if i % 3 == 0 else "a", i, 1, i) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, o int, v int, tag long")
+    got = prefix_scan(df, ["k"], ["o"], sums={"s": F.col("v")}, ranges=4, nullable_keys=True).collect()
+    for key in (None, "a"):
+        assert sorted(r["s"] for r in got if r["k"] == key) == list(range(1, 21 if key is None else 41))
+
+
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, o int, v int")
     assert prefix_scan(df, ["k"], ["o"], sums={"s": F.col("v")}).count() == 0
