@@ -64,11 +64,28 @@ def _sort_key(row: tuple) -> tuple:
     return tuple((v is not None, v) for v in row)
 
 
+# Bounds already sampled in this session, by (plan, columns, count). Any bounds give exact
+# results, so reusing them for a plan whose files have since changed only affects balance.
+_BOUNDS_CACHE: dict[tuple, list[tuple]] = {}
+_BOUNDS_CACHE_SIZE = 256
+
+
 def sample_bounds(source: DataFrame, columns: Sequence[str], n: int, seed: int = 17) -> list[tuple]:
     """Up to ``n - 1`` increasing bound tuples that cut ``columns`` into ``n`` similar ranges."""
     if n <= 1:
         return []
     narrow = source.select(*columns)
+    key = (narrow.semanticHash(), tuple(columns), n, seed)
+    if key in _BOUNDS_CACHE:
+        return _BOUNDS_CACHE[key]
+    bounds = _sample(narrow, n, seed)
+    if len(_BOUNDS_CACHE) >= _BOUNDS_CACHE_SIZE:
+        _BOUNDS_CACHE.pop(next(iter(_BOUNDS_CACHE)))
+    _BOUNDS_CACHE[key] = bounds
+    return bounds
+
+
+def _sample(narrow: DataFrame, n: int, seed: int) -> list[tuple]:
     total = narrow.count()
     if total == 0:
         return []
