@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxrecon.config import PAN_NOT_FOUND
+from taxrecon.config import EXPENSE_GROUPS, PAN_NOT_FOUND
 from taxrecon.functions import fold_key, month_of
 from taxrecon.operators.lines import is_creditor_line
 
@@ -39,3 +39,25 @@ def multi_creditor_vouchers(daybook: DataFrame) -> DataFrame:
         "entity", "voucher_key", "line_no", "ledger", "ledger_group", "party", "amount",
         month_of("txn_date").alias("month"), F.abs("amount").alias("abs_amount"),
     )
+
+
+def late_entry_vouchers(daybook: DataFrame) -> DataFrame:
+    """Vouchers entered in a later month than their date: one row per (entity, voucher).
+
+    ``month`` is the voucher's date month, ``entered_month`` the month of its earliest entry time,
+    ``months_late`` the whole months between them. Such vouchers change months that may already
+    have been reported or filed, which is why the streaming totals revise earlier months.
+    """
+    per_voucher = daybook.groupBy("entity", "voucher_key").agg(
+        F.min(month_of("txn_date")).alias("month"),
+        F.min(F.trunc(F.col("updated_at").cast("date"), "month")).alias("entered_month"),
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(
+            F.sum(F.when(F.coalesce(F.col("ledger_group").isin(*EXPENSE_GROUPS), F.lit(False)), -F.col("amount"))),
+            F.lit(0),
+        ).cast("decimal(18,2)").alias("expense_amount"),
+    )
+    late = F.months_between("entered_month", "month").cast("int")
+    return per_voucher.withColumn("months_late", late).filter(F.col("months_late") >= 1).select(
+        "entity", "voucher_key", "month", "entered_month", "months_late", "lines", "expense_amount"
+    )

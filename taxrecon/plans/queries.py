@@ -209,6 +209,13 @@ def missing_pan_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).missing_pan
 
 
+def late_entry_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vouchers entered one or more months after their date."""
+    from taxrecon.operators.exceptions import late_entry_vouchers as late
+
+    return late(_books(spark, base_dir).daybook)
+
+
 def multi_creditor_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).multi_creditor
 

@@ -360,6 +360,19 @@ FROM daybook_lines d JOIN (
 ) m ON m.entity = d.entity AND m.voucher_key = d.voucher_key
 """
 
+LATE_ENTRY_VOUCHERS_SQL = f"""
+SELECT * FROM (
+  SELECT entity, voucher_key, min({_month('txn_date')}) AS month,
+         min(CAST(date_trunc('month', CAST(updated_at AS DATE)) AS DATE)) AS entered_month,
+         CAST(date_diff('month', min({_month('txn_date')}), min(CAST(date_trunc('month', CAST(updated_at AS DATE)) AS DATE)))
+              AS INTEGER) AS months_late,
+         COUNT(*) AS lines,
+         CAST(coalesce(SUM(CASE WHEN ledger_group IN {_EXPENSE_GROUPS} THEN -amount END), 0) AS DECIMAL(18,2))
+           AS expense_amount
+  FROM daybook_lines GROUP BY entity, voucher_key)
+WHERE months_late >= 1
+"""
+
 CREDITOR_LINES_SQL = f"""
 SELECT entity, voucher_key, line_no, ledger, ledger_group, amount, {_month('txn_date')} AS month
 FROM daybook_lines WHERE {_CREDITOR}
