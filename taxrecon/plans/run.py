@@ -197,8 +197,8 @@ class TaxRun:
             "rule_rejections": self.rule_rejections,
             "section_map": cl.map_ledger_sections(self.daybook, self.books.labels),
             "expenses": self.expense_report,
-            "unassigned_expense_lines": self.unassigned,
-            "missing_pan_vendors": self.missing_pan,
+            "unassigned_expense_lines": ex.unassigned_expense_lines(self.expenses),
+            "missing_pan_vendors": ex.missing_pan_vendors(self.expenses),
             "multi_creditor_vouchers": self.multi_creditor,
             "booked_tax_postings": self.postings,
             "not_considered_vouchers": self.not_considered,

@@ -23,6 +23,23 @@ from taxrecon.sources import ingest
 from taxrecon.sources.tables import ROW_TAG, table_path
 
 
+def materialize_stages(run: TaxRun, root: str) -> TaxRun:
+    """Write the stages several reports read (taxed expense lines, booked postings, filed rows)
+    under ``root`` and make the run read them back, so each is computed once and a lost
+    executor repeats only the report being written."""
+    spark = run.daybook.sparkSession
+    write_version(run.expenses, f"{root}/expense_lines_taxed", 0, partition_by=("entity",))
+    taxed = read_current(spark, f"{root}/expense_lines_taxed")
+    run.use("taxed", taxed).use("expenses", taxed)
+    write_version(run.postings, f"{root}/booked_postings", 0)
+    run.use("postings", read_current(spark, f"{root}/booked_postings"))
+    filing = dict(run.filing)
+    for part in ("tables", "filed", "rejected"):
+        write_version(filing[part], f"{root}/filing_{part}", 0)
+        filing[part] = read_current(spark, f"{root}/filing_{part}")
+    return run.use("filing", filing)
+
+
 def _work_dir(spark: SparkSession, out_dir: str | None, what: str) -> str:
     return out_dir or f"{checkpoint_dir(spark)}/{what}-{uuid.uuid4().hex}"
 
@@ -59,10 +76,7 @@ def run_all(
     write_version(cache, f"{out}/section_cache", 0)
     cache = read_current(spark, f"{out}/section_cache")
 
-    run = TaxRun(replace(books, daybook=lines, labels=cache))
-    write_version(run.expenses, f"{out}/expense_lines_taxed", 0, partition_by=("entity",))
-    taxed = read_current(spark, f"{out}/expense_lines_taxed")
-    run.use("taxed", taxed).use("expenses", taxed)
+    run = materialize_stages(TaxRun(replace(books, daybook=lines, labels=cache)), f"{out}/stages")
 
     tables = {
         "quarantine": loaded["quarantine"],
@@ -99,7 +113,8 @@ def run_all_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Compute the reports of ``base_dir`` and publish each as a new committed version."""
     out = _work_dir(spark, out_dir, "reports")
-    return publish(TaxRun.from_dir(spark, base_dir).reports(), out)
+    run = materialize_stages(TaxRun.from_dir(spark, base_dir), f"{out}/_stages")
+    return publish(run.reports(), out)
 
 
 def publish_reports_summary(spark: SparkSession, base_dir: str) -> DataFrame:
