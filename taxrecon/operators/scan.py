@@ -120,29 +120,23 @@ def _sql_literal(v) -> str:
     return f"'{text}'"
 
 
-def _less_than(cols: list[str], bound: tuple) -> str:
-    """SQL: row tuple < bound tuple, lexicographically, NULLs first."""
-    expr = "false"
-    for c, v in reversed(list(zip(cols, bound))):
-        col = f"`{c}`"
-        if v is None:
-            lt, eq = "false", f"{col} IS NULL"
-        else:
-            lit = _sql_literal(v)
-            lt = f"({col} IS NULL OR {col} < {lit})"
-            eq = f"({col} IS NOT NULL AND {col} = {lit})"
-        expr = f"({lt} OR ({eq} AND {expr}))"
-    return expr
-
-
-def bucket_of(cols: list[str], bounds: list[tuple]) -> Column:
-    """Index of the range a row falls in: binary search over the sorted bounds, as one expression."""
+_KEY = "__scan_key"
+
+
+def bucket_of(key_type: str, fields: list[str], bounds: list[tuple]) -> Column:
+    """Index of the range the row's ordering tuple (column ``__scan_key``, a struct) falls in:
+    binary search over the sorted bounds, each bound a typed struct literal. Struct comparison
+    orders NULL fields first, as the bounds were sorted."""
+    literals = []
+    for bound in bounds:
+        parts = ", ".join(f"'{f}', {_sql_literal(v)}" for f, v in zip(fields, bound))
+        literals.append(f"CAST(named_struct({parts}) AS {key_type})")
 
     def search(lo: int, hi: int) -> str:
         if lo == hi:
             return str(lo)
         mid = (lo + hi) // 2
-        return f"CASE WHEN {_less_than(cols, bounds[mid])} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
+        return f"CASE WHEN `{_KEY}` < {literals[mid]} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
 
     return F.expr(f"CAST({search(0, len(bounds))} AS INT)")
 
@@ -189,7 +183,10 @@ def prefix_scan(
 
     tmp = {name: f"__scan_v_{i}" for i, name in enumerate(list(sums) + list(carries) + list(totals))}
     values = [expr.alias(tmp[name]) for name, expr in list(sums.items()) + list(carries.items()) + list(totals.items())]
-    base = df.select("*", *values, bucket_of(cut, bounds).alias(_BUCKET))
+    fields = [f"f{i}" for i in range(len(cut))]
+    keyed = df.select("*", F.struct(*[F.col(c).alias(f) for c, f in zip(cut, fields)]).alias(_KEY))
+    key_type = keyed.schema[_KEY].dataType.simpleString()
+    base = keyed.select(*[F.col(c) for c in df.columns], *values, bucket_of(key_type, fields, bounds).alias(_BUCKET))
 
     local_window = Window.partitionBy(_BUCKET, *keys).orderBy(*order_cols)
     upto = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
