@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxrecon.llm import language, packing, pieces, quality, secrets, shards
+from taxrecon.llm import language, neighbours, packing, pieces, quality, secrets, shards, vectors
 from taxrecon.llm.frames import fold, read
 
 SHARD_BYTES = 64 << 20
@@ -40,6 +40,11 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of embeddings with one label and a cosine of 0.98 or more."""
+    return vectors.link(read(spark, base_dir, "embeddings"), "vec_id", "embedding", "label", 0.98)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled documents outside fold 0 of 5."""
     docs = read(spark, base_dir, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
@@ -48,6 +53,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.score_quality(docs, model, "text", ["doc_id", "held_out"])
 
 
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one, among all."""
+    is_query = F.col("vec_id") % 100 == 0
+    return neighbours.search(read(spark, base_dir, "embeddings"), "vec_id", "embedding", is_query)
+
+
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of every document with a tenth of the merges dropped."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
