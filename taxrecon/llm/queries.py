@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxrecon.llm import language, neighbours, packing, pieces, quality, secrets, shards, vectors
+from taxrecon.llm import language, minhash, neighbours, packing, pieces, quality, secrets, shards, vectors, warc
 from taxrecon.llm.frames import fold, read
 
 SHARD_BYTES = 64 << 20
@@ -76,3 +76,15 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(read(spark, base_dir, "documents"), "doc_id", "text", tokenizer)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from the archives written of all pages."""
+    path = warc.write_archives(read(spark, base_dir, "pages"), "page_id", "url", "html")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return warc.read_archives(spark, path).select(*columns)
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of equal documents and groups of near-duplicate ones."""
+    return minhash.near_duplicates(read(spark, base_dir, "documents"), "doc_id", "text")
