@@ -35,6 +35,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a few narrow columns, marked for broadcast if it has at most ``most_rows`` rows.
+
+    A larger one is joined by a shuffle instead. Pass a stored frame, since its rows are counted.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def fold(id_column: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its id as text, modulo ``folds``; a null id counts as ''."""
     text = F.coalesce(F.col(id_column).cast("string"), F.lit(""))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxrecon.llm.frames import slices, stored, texts
+from taxrecon.llm.frames import sized, slices, stored, texts
 from taxrecon.llm.graph import components
 
 WORDS = 5
@@ -267,8 +267,8 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
     likely = stored(
         pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely, "a long, b long, share double"), "candidates"
     )
-    ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    documents = stored(rows.join(ends, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    ends = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    documents = stored(rows.join(sized(ends), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
     best = likely.groupBy("b").agg(F.max_by("a", F.struct("share", -F.col("a"))).alias("a")).select("a", "b")
     first = stored(_verify(best, documents, weights, least), "links")
@@ -295,4 +295,5 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
 def keep_first(df: DataFrame, id: str, text: str, least: float = SIMILAR) -> DataFrame:
     """The rows of ``df``, all columns as they are, without those that repeat an earlier text."""
     gone = near_duplicates(df, id, text, least).where("NOT kept").select(F.col(id).alias("gone")).distinct()
-    return df.join(gone, df[id] == F.col("gone"), "left_anti")
+    gone = sized(stored(gone, "repeated-texts"))
+    return df.join(gone, df[id] == gone["gone"], "left_anti")

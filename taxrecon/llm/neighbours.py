@@ -28,10 +28,11 @@ class Tree:
     """Centres of nested k-means clusters; a branch is a list of its children, a leaf a number."""
 
     def __init__(self, sample: np.ndarray, leaf_rows: int, branches: int = 8, seed: int = 7):
-        self.leaves = 0
+        self.leaves, self.sample = 0, sample
         self.random = np.random.default_rng(seed)
         self.root = self._grow(sample, leaf_rows, branches)
         del self.random
+        self.sample_leaves = self.leaf_of(sample)
 
     def _grow(self, rows: np.ndarray, leaf_rows: int, branches: int):
         if len(rows) > leaf_rows:
@@ -57,6 +58,19 @@ class Tree:
             found[own == k] = self.leaf_of(rows[own == k], node[1][k])
         return found
 
+    def reach(self, queries: np.ndarray, k: int, visited: list[list[int]]) -> np.ndarray:
+        """A distance within which each query's visited leaves hold ``k`` neighbours for sure.
+
+        It is measured on the sample, and spares the search from returning ``k`` rows per leaf.
+        """
+        if len(self.sample) <= k:
+            return np.full(len(queries), np.inf)
+        square = (self.sample**2).sum(axis=1) - 2 * queries @ self.sample.T
+        for row, leaves in zip(square, visited):
+            row[~np.isin(self.sample_leaves, leaves)] = np.inf
+        near = np.partition(square, k, axis=1)[:, k] + (queries**2).sum(axis=1)
+        return np.sqrt(np.maximum(near, 0)) * (1 + 1e-6) + 1e-6
+
     def visit(self, query: np.ndarray, most: int) -> list[int]:
         """The first ``most`` leaves for a query, best bin first."""
         queue, found = [(0.0, 0, self.root)], []
@@ -76,15 +90,15 @@ def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
 
 
-def _closest(query_ids, queries, ids, vectors, leaves, k: int) -> Iterator[tuple]:
-    """The ``k`` nearest of some vectors for each query, by distance, then id; never the query itself."""
-    for query_id, query in zip(query_ids, queries):
+def _closest(query_ids, queries, reach, ids, vectors, leaves, k: int) -> Iterator[tuple]:
+    """The ``k`` nearest of some vectors within each query's reach, by distance, then id; never itself."""
+    for query_id, query, far in zip(query_ids, queries, reach):
         distance = np.sqrt(((vectors - query) ** 2).sum(axis=1))
         if len(ids) > k + 1:
             near = np.flatnonzero(distance <= np.partition(distance, k)[k])
         else:
             near = np.arange(len(ids))
-        near = near[ids[near] != query_id]
+        near = near[(ids[near] != query_id) & (distance[near] <= far)]
         for i in near[np.lexsort((ids[near], distance[near]))][:k]:
             yield int(query_id), int(ids[i]), float(distance[i]), int(leaves[i])
 
@@ -102,11 +116,12 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def visits_needed(index: DataFrame, tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
     """Leaves to visit so that the share ``recall`` of the true neighbours of some queries is met."""
 
+    reach = tree.reach(queries, k, [list(range(tree.leaves))] * len(queries))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = (batch.column(c).to_numpy() for c in ("id", "leaf"))
-            ids, leaves = parts
-            rows = _closest(query_ids, queries, ids, matrix(batch.column("vector")), leaves, k)
+            ids, leaves = (batch.column(c).to_numpy() for c in ("id", "leaf"))
+            rows = _closest(query_ids, queries, reach, ids, matrix(batch.column("vector")), leaves, k)
             yield pa.RecordBatch.from_arrays(_found(rows), names=[n for n, _ in _FOUND])
 
     true = _ranked(index.mapInArrow(scan, _FOUND_SCHEMA), k).toPandas()
@@ -158,28 +173,32 @@ def search(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            queries = matrix(batch.column("vector"))
+            visited = [shared.value.visit(q, visits) for q in queries]
+            blocks = [slice(i, i + 256) for i in range(0, len(queries), 256)]
+            reach = np.concatenate([shared.value.reach(queries[b], k, visited[b]) for b in blocks])
             wanted = [
-                (i, leaf, part) for i, q in enumerate(matrix(batch.column("vector")))
-                for leaf in shared.value.visit(q, visits) for part in range(parts.get(leaf, 0))
+                (i, leaf, part) for i, leaves in enumerate(visited) for leaf in leaves for part in range(parts.get(leaf, 0))
             ]
             at, leaf, part = zip(*wanted) if wanted else ((), (), ())
             for start in range(0, len(at), 10_000):
                 own = slice(start, start + 10_000)
                 chosen = batch.take(pa.array(at[own], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [*chosen.columns, pa.array(leaf[own], pa.int32()), pa.array(part[own], pa.int32())],
-                    names=["id", "vector", "leaf", "part"],
+                    [*chosen.columns, pa.array(reach[list(at[own])]), pa.array(leaf[own], pa.int32()), pa.array(part[own], pa.int32())],
+                    names=["id", "vector", "reach", "leaf", "part"],
                 )
 
     def meet(stored_rows: pa.Table, sent: pa.Table) -> pa.Table:
         if not stored_rows.num_rows or not sent.num_rows:
             return pa.table(_found(iter(())), names=[n for n, _ in _FOUND])
         ids, leaves = stored_rows["id"].to_numpy(), stored_rows["leaf"].to_numpy()
-        found = _closest(sent["id"].to_numpy(), matrix(sent["vector"]), ids, matrix(stored_rows["vector"]), leaves, k)
+        queries = sent["id"].to_numpy(), matrix(sent["vector"]), sent["reach"].to_numpy()
+        found = _closest(*queries, ids, matrix(stored_rows["vector"]), leaves, k)
         return pa.table(_found(found), names=[n for n, _ in _FOUND])
 
     number = F.create_map(*[F.lit(x).cast("int") for item in parts.items() for x in item])
     placed = index.select("id", "vector", "leaf", F.pmod(F.xxhash64("id"), number[F.col("leaf")]).cast("int").alias("part"))
-    sent = queries.mapInArrow(send, f"id long, vector {dict(queries.dtypes)['vector']}, leaf int, part int")
+    sent = queries.mapInArrow(send, f"id long, vector {dict(queries.dtypes)['vector']}, reach double, leaf int, part int")
     found = placed.groupBy("leaf", "part").cogroup(sent.groupBy("leaf", "part")).applyInArrow(meet, _FOUND_SCHEMA)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxrecon.llm.frames import slices, stored, texts
+from taxrecon.llm.frames import sized, slices, stored, texts
 
 KINDS = ("assign", "access", "hex")
 CANDIDATE = "token"
@@ -120,6 +120,7 @@ def redact(
     keyed = df.select(key.alias("key"), F.col(text).alias("text"), F.col(owner).alias("o"), F.col(repository).alias("r"))
     found = scan(keyed, "text", "o", "r", ["key"], most_owners).select("key", live.alias("cuts"))
     found = found.where(F.size("cuts") > 0).groupBy("key").agg(F.first("cuts").alias("cuts"))
+    found = sized(stored(found, "live-secrets"))
     columns = df.columns
     place = columns.index(text)
 
