@@ -31,7 +31,8 @@ class Shard:
 
     @property
     def name(self) -> str:
-        return f"{self.first:064b}"[: self.depth] or "all"
+        """``b`` and the common bits; never digits alone, which readers would take for a number."""
+        return "b" + f"{self.first:064b}"[: self.depth]
 
 
 def _first_bits(n: int) -> Column:
@@ -119,7 +120,7 @@ def write_shards(df: DataFrame, key: str, text: str, limit: int, path: str | Non
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     shards = directory(df.select(hash.alias("hash"), size.alias("bytes")), limit)
     parts = max(1, len(shards))
-    df.withColumn(column, shard_of(hash, shards) if shards else F.lit("all")).repartition(parts, column).write.partitionBy(
+    df.withColumn(column, shard_of(hash, shards) if shards else F.lit("b")).repartition(parts, column).write.partitionBy(
         column
     ).parquet(path)
     return path, column, shards
