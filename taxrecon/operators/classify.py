@@ -9,6 +9,7 @@ cache row of a key (highest ``seq``) is its current label.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 
@@ -172,12 +173,13 @@ REPLY_SCHEMA = T.StructType(
 Classifier = Callable[[list[str]], str]
 
 
-def _call_batches(classifier: Classifier) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_batches(classifier: Classifier, interval: float) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for batch_id, names in zip(pdf["batch_id"], pdf["requested"]):
                 names = [str(n) for n in names]
+                time.sleep(interval)
                 try:
                     reply, error = classifier(names), None
                 except Exception as exc:
@@ -198,14 +200,17 @@ def request_batches(unclassified: DataFrame, batch_size: int = CLASSIFIER_BATCH_
     )
 
 
-def classify_batches(batches: DataFrame, classifier: Classifier, parallelism: int | None = None) -> DataFrame:
+def classify_batches(
+    batches: DataFrame, classifier: Classifier, parallelism: int | None = None, seconds_per_call: float = 0
+) -> DataFrame:
     """Call ``classifier`` once per batch inside the executors; failures become rows.
 
-    ``parallelism`` caps how many calls run at once (one per partition). Write the result before
+    ``parallelism`` caps how many calls run at once (one per partition), and all of them together
+    make at most one call in ``seconds_per_call``. Write the result before
     using it twice, so that paid calls are never repeated by a recomputation.
     """
     n = parallelism or int(batches.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    return batches.repartition(n, "batch_id").mapInPandas(_call_batches(classifier), REPLY_SCHEMA)
+    return batches.repartition(n, "batch_id").mapInPandas(_call_batches(classifier, n * seconds_per_call), REPLY_SCHEMA)
 
 
 def classify_unmapped_ledgers(

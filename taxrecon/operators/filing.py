@@ -70,7 +70,7 @@ def filing_tables(runs: DataFrame, headers=FILING_HEADERS) -> DataFrame:
     has_all = F.lit(True)
     for h in headers:
         has_all = has_all & F.coalesce(F.array_contains("header", h), F.lit(False))
-    payment = F.coalesce(F.element_at(F.col("header"), 1).contains(FILING_PAYMENT_MARK), F.lit(False))
+    payment = F.coalesce(F.try_element_at("header", F.lit(1)).contains(FILING_PAYMENT_MARK), F.lit(False))
     status = (
         F.when(F.col("run_no") == 0, F.lit("before heading"))
         .when(~payment, F.lit("not a payment table"))
@@ -107,7 +107,7 @@ def filing_vendor_banners(
     accepted = _positions(tables).drop("section")
     rows = runs.filter((F.col("kind") == "table") & (F.col("row_no") > 0)).join(accepted, ["doc", "block_no"], "inner")
     rows = rows.withColumn("is_banner", is_banner(F.col("cells")))
-    banner = F.when(F.col("is_banner"), banner_vendor(F.element_at(F.col("cells"), 1)))
+    banner = F.when(F.col("is_banner"), banner_vendor(F.try_element_at("cells", F.lit(1))))
     scanned = prefix_scan(
         rows, ["doc", "run_no"], _ORDER, carries={"__in_force": banner}, ranges=ranges,
         bounds_on=["doc", *_ORDER], bounds_source=blocks,

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,26 +29,16 @@ from taxrecon.sources.tables import ROW_TAG
 class TaxRun:
     """All stages of one run. ``ranges`` sets the number of range partitions of ordered scans.
 
-    The journal is read once per run: projected to the columns the rules use, hash-partitioned by
-    (entity, voucher) and kept (memory, spilling to disk) while the run's reports are built. Every
-    per-voucher aggregate and voucher join then reuses that partitioning instead of shuffling
-    again, and the many branches of a report read one copy instead of rescanning the files.
-    ``close`` releases it.
+    Every branch of a report scans the journal files for itself, with its own columns and filters,
+    so a report always shows the files as they are when it runs.
     """
 
-    def __init__(
-        self, books: Books, config: RunConfig | None = None, ranges: int | None = None, keep_journal: bool = True
-    ):
+    def __init__(self, books: Books, config: RunConfig | None = None, ranges: int | None = None):
         self.books = books
         self.config = config or RunConfig()
         self.ranges = ranges
         cols = [c for c in DAYBOOK_CORE + (ROW_TAG,) if c in books.daybook.columns]
-        journal = books.daybook.select(*cols).repartition("entity", "voucher_key")
-        self.daybook = journal.persist(StorageLevel.MEMORY_AND_DISK) if keep_journal else journal
-
-    def close(self) -> None:
-        """Release the kept journal."""
-        self.daybook.unpersist()
+        self.daybook = books.daybook.select(*cols)
 
     def use(self, stage: str, df: DataFrame) -> "TaxRun":
         """Replace a stage by an already materialised table, such as one read back from storage;

@@ -18,25 +18,21 @@ from taxrecon.operators.scan import checkpoint_dir
 from taxrecon.plans.inputs import Books
 from taxrecon.plans.run import TaxRun
 from taxrecon.sinks.reports import publish
-from taxrecon.sinks.versioned import current_version, read_current, write_version
+from taxrecon.sinks.versioned import current_version, read_current, store
 from taxrecon.sources import ingest
 from taxrecon.sources.tables import ROW_TAG, table_path
 
 
 def materialize_stages(run: TaxRun, root: str) -> TaxRun:
     """Write the stages several reports read (taxed expense lines, booked postings, filed rows)
-    under ``root`` and make the run read them back, so each is computed once and a lost
-    executor repeats only the report being written."""
-    spark = run.daybook.sparkSession
-    write_version(run.expenses, f"{root}/expense_lines_taxed", 0, partition_by=("entity",))
-    taxed = read_current(spark, f"{root}/expense_lines_taxed")
+    under ``root`` and make the run read back what it wrote, so each is computed once and a lost
+    executor repeats only the report being written. Every call writes new versions."""
+    taxed = store(run.expenses, f"{root}/expense_lines_taxed", partition_by=("entity",))
     run.use("taxed", taxed).use("expenses", taxed)
-    write_version(run.postings, f"{root}/booked_postings", 0)
-    run.use("postings", read_current(spark, f"{root}/booked_postings"))
+    run.use("postings", store(run.postings, f"{root}/booked_postings"))
     filing = dict(run.filing)
     for part in ("tables", "filed", "rejected"):
-        write_version(filing[part], f"{root}/filing_{part}", 0)
-        filing[part] = read_current(spark, f"{root}/filing_{part}")
+        filing[part] = store(filing[part], f"{root}/filing_{part}")
     return run.use("filing", filing)
 
 
@@ -53,28 +49,28 @@ def run_all(
     """Run every stage over the inputs in ``base_dir`` and publish all reports under ``out_dir``.
 
     With a ``classifier`` the uncached expense ledgers are classified afresh; without one the
-    stored classifier replies are used. Returns the folder of each published table.
+    stored classifier replies are used. Labels obtained by earlier runs into the same ``out_dir``
+    are kept, so no ledger is sent to the classifier again. Returns the folder of each published
+    table.
     """
     out = _work_dir(spark, out_dir, "run")
     books = Books.from_dir(spark, base_dir)
 
     # Ingest: typed line table with source positions; quarantined rows are published too.
     loaded = ingest.ingest_daybook(spark, table_path(base_dir, "daybook_lines"))
-    write_version(loaded["lines"], f"{out}/line_table", 0, partition_by=("entity",))
-    lines = read_current(spark, f"{out}/line_table").withColumn(ROW_TAG, F.col("src_pos"))
+    lines = store(loaded["lines"], f"{out}/line_table", partition_by=("entity",)).withColumn(ROW_TAG, F.col("src_pos"))
 
     # Classify: new labels are written before the section map uses them.
+    earlier = read_current(spark, f"{out}/section_cache", books.labels.schema)
+    labels = books.labels.unionByName(earlier.join(books.labels, "ledger", "left_anti"))
     if classifier is not None:
         replies = cl.classify_batches(
-            cl.request_batches(cl.unclassified_ledgers(lines, books.labels)), classifier
+            cl.request_batches(cl.unclassified_ledgers(lines, labels)), classifier
         )
-        write_version(replies, f"{out}/classifier_replies", 0)
-        replies = read_current(spark, f"{out}/classifier_replies")
+        replies = store(replies, f"{out}/classifier_replies")
     else:
         replies = books.replies
-    cache = cl.update_section_cache(lines, books.labels, cl.parse_classifier_replies(replies))
-    write_version(cache, f"{out}/section_cache", 0)
-    cache = read_current(spark, f"{out}/section_cache")
+    cache = store(cl.update_section_cache(lines, labels, cl.parse_classifier_replies(replies)), f"{out}/section_cache")
 
     run = materialize_stages(TaxRun(replace(books, daybook=lines, labels=cache)), f"{out}/stages")
 

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxrecon.sinks.versioned import read_current, write_version
 
+BY_ENTITY = ("expenses", "ledger_master")
+
 
 def publish(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each table as a new committed version under ``out_dir/<name>``; return the folders.
 
     An empty result is still written (with its schema), so an old version never survives as
-    if it were current.
+    if it were current. Tables in BY_ENTITY are partitioned by entity.
     """
-    return {name: write_version(df, f"{out_dir}/{name}") for name, df in tables.items()}
+    return {
+        name: write_version(df, f"{out_dir}/{name}", partition_by=("entity",) if name in BY_ENTITY else ())
+        for name, df in tables.items()
+    }
 
 
 def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

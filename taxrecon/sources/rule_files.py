@@ -7,6 +7,7 @@ the cache on a first run) is an empty table rather than an error.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,13 @@ SHEET_HEADERS = {
     ],
 }
 
+# Headers without which a sheet can't be used; the other columns may be left out.
+REQUIRED_HEADERS = {
+    "withholding_rates": {"Section", "Rate", "Rate for individual", "Limit 1", "Limit 2"},
+    "vendor_overrides": {"Vendor", "TDS Applicable"},
+    "section_labels": {"Ledger", "TDS Section"},
+}
+
 _SCHEMAS = {"withholding_rates": WITHHOLDING_RATES, "vendor_overrides": VENDOR_OVERRIDES, "section_labels": SECTION_LABELS}
 
 
@@ -33,16 +41,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path).limit(0).collect()
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
 def read_rule_sheet(spark: SparkSession, path: str, kind: str, required: bool = True) -> DataFrame:
-    """One rule sheet as its table. The cache gets ``seq`` from its row order in the sheet."""
+    """One rule sheet as its table. The cache gets ``seq`` from its row order in the sheet.
+
+    A sheet that lacks a required header, or that can't be read, fails the run.
+    """
     target = _SCHEMAS[kind]
     if not required and not _exists(spark, path):
         return spark.createDataFrame([], target)
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    if missing := REQUIRED_HEADERS[kind] - set(raw.columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     cols = []
     for header, column in SHEET_HEADERS[kind]:
         cols.append((F.col(f"`{header}`") if header in raw.columns else F.lit(None)).cast("string").alias(column))
