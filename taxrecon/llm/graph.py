@@ -12,7 +12,7 @@ def _hook(edges: DataFrame) -> DataFrame:
     """Tie each node's neighbours to the smallest of them: first the larger ones, then the smaller."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     least = up.groupBy("a").agg(F.min("b").alias("m"))
     down = up.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return down.unionByName(least.withColumnRenamed("m", "b")).distinct()
@@ -38,3 +38,22 @@ def components(edges: DataFrame) -> DataFrame:
     members = now.select(F.col("a").alias("id"), F.col("b").alias("component"))
     roots = now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return members.unionByName(roots)
+
+
+def tops(parents: DataFrame) -> DataFrame:
+    """(id, component) of every node with a parent, named after the top of its tree.
+
+    ``parents`` holds each node (b) once, with a smaller parent (a). Every round joins a node to the
+    parent of its parent, so the way to the top halves each time.
+    """
+    now = stored(parents.select(F.col("b").alias("id"), F.col("a").alias("component")), "tops")
+    while True:
+        above = now.select(F.col("id").alias("component"), F.col("component").alias("above"))
+        now = stored(
+            now.join(above, "component", "left").select(
+                "id", F.coalesce("above", "component").alias("component"), F.col("above").isNotNull().alias("moved")
+            ), "tops",
+        )
+        if now.where("moved").isEmpty():
+            return now.drop("moved")
+        now = now.drop("moved")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxrecon.llm.frames import sized, slices, stored, texts
-from taxrecon.llm.graph import components
+from taxrecon.llm.graph import components, tops
 
 WORDS = 5
 SIMILAR = 0.8
@@ -272,14 +272,15 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
 
     best = likely.groupBy("b").agg(F.max_by("a", F.struct("share", -F.col("a"))).alias("a")).select("a", "b")
     first = stored(_verify(best, documents, weights, least), "links")
-    groups = components(first)
+    groups = tops(first)
     group = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
     open_pairs = (
         likely.select("a", "b").join(best, ["a", "b"], "left_anti")
         .join(group("a"), "a", "left").join(group("b"), "b", "left")
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     )
-    groups = components(first.unionByName(_verify(open_pairs, documents, weights, least)))
+    trees = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    groups = components(trees.unionByName(_verify(open_pairs, documents, weights, least)))
 
     named = classes.select("digest", F.col("id").alias("class_id")).join(
         groups.withColumnRenamed("id", "class_id"), "class_id", "left"
