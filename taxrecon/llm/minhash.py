@@ -179,7 +179,15 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each text of a sorted band with the WINDOW texts before it and the first of its bucket."""
+    """Pair each text of a sorted band with the WINDOW texts before it and the first of its bucket.
+
+    A bucket at either end of a partition may go on in the next one. Its first text is also given
+    by itself, with the bucket's key in place of a partner, so that the parts can be tied together.
+    """
+
+    def rows(a: np.ndarray, b: np.ndarray, split: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array([split] * len(a))], names=["a", "b", "split"])
+
     ids, keys, first = np.zeros(0, np.int64), np.zeros(0, np.int64), None
     for batch in batches:
         old = len(ids)
@@ -187,7 +195,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.concatenate([keys, batch.column("key").to_numpy()])
         start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         heads = ids[start]
-        if first is not None and first[0] == keys[0]:
+        if first is None:
+            yield rows(heads[:1], keys[:1], True)
+        elif first[0] == keys[0]:
             heads[0] = first[1]
         head = np.repeat(heads, np.diff(np.append(start, len(ids))))
         pairs = [(head[old:], ids[old:])]
@@ -198,9 +208,22 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (np.concatenate(x) for x in zip(*pairs))
         some = a != b
         a, b = a[some], b[some]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        yield rows(np.minimum(a, b), np.maximum(a, b), False)
         first = (keys[-1], head[-1])
         ids, keys = ids[-WINDOW:], keys[-WINDOW:]
+    if first is not None:
+        yield rows(np.array([first[1]]), np.array([first[0]]), True)
+
+
+def _pairs(bands: DataFrame) -> DataFrame:
+    """Candidate pairs (a < b) from texts that share a band."""
+    found = stored(
+        bands.repartitionByRange("key", "next").sortWithinPartitions("key", "next", "id")
+        .mapInArrow(_neighbours, "a long, b long, split boolean").distinct(), "pairs",
+    )
+    parts = found.where("split").select(F.col("b").alias("key"), "a")
+    ties = parts.join(parts.groupBy("key").agg(F.min("a").alias("first")), "key").where("first < a")
+    return found.where("NOT split").select("a", "b").union(ties.select("first", "a")).distinct()
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,9 +283,7 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
     )
     signatures = classes.where("samples IS NOT NULL").select("id", "samples")
     bands = signatures.mapInArrow(_band_rows, "id long, key long, next long")
-    pairs = bands.repartitionByRange("key", "next").sortWithinPartitions("key", "next", "id").mapInArrow(
-        _neighbours, "a long, b long"
-    ).distinct()
+    pairs = _pairs(bands)
     side = lambda end: signatures.select(F.col("id").alias(end), F.col("samples").alias(f"of_{end}"))
     likely = stored(
         pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely, "a long, b long, share double"), "candidates"

@@ -3,7 +3,7 @@
 import numpy as np
 
 from taxrecon.llm import minhash, neighbours, vectors, warc
-from taxrecon.llm.graph import components
+from taxrecon.llm.graph import components, tops
 
 VECTORS = "vec_id long, embedding array<float>, label int, part string"
 
@@ -14,6 +14,22 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_tops_of_trees(spark):
+    parents = [(i - 1, i) for i in range(1, 30)] + [(100, 101), (100, 102), (102, 103)]
+    got = dict(tops(spark.createDataFrame(parents, "a long, b long")).collect())
+    assert got == {i: 0 for i in range(1, 30)} | {i: 100 for i in (101, 102, 103)}
+    assert tops(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_texts_of_one_bucket_meet_across_partitions(spark):
+    bands = spark.createDataFrame([(i, i // 40, i % 40) for i in range(200)], "id long, key long, next long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pairs = minhash._pairs(bands.repartition(4))
+    got = dict(components(pairs).collect())
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {i: i // 40 * 40 for i in range(200)}
+
+
 def test_near_duplicates(spark):
     random = np.random.default_rng(3)
     word = lambda: "".join(random.choice(list("abcdefghij"), 6))
