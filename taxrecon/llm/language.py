@@ -23,7 +23,7 @@ from taxrecon.llm.frames import sampled, slices, texts
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 100_000
 
 
 def words_of(text: str) -> list[str]:

@@ -35,20 +35,18 @@ _PRIOR = 0.1
 _DRAWS = 1 << 16
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
+    """Hashes of words, remembered while a task runs and freed with it."""
+
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         found = self[word] = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
         return found
 
-
-_hashes = _WordHashes()
-
-
-def word_hashes(text: str) -> np.ndarray:
-    words = _WORD.findall(text.lower())
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    def of(self, text: str) -> np.ndarray:
+        words = _WORD.findall(text.lower())
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,9 +66,9 @@ def _cell(shingle: np.ndarray) -> np.ndarray:
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_CELLS, np.int64)
+    counts, hashes = np.zeros(_CELLS, np.int64), WordHashes()
     for batch in slices(batches, "text"):
-        cells = [_cell(shingles(word_hashes(t))[0]) for t in texts(batch, "text")]
+        cells = [_cell(shingles(hashes.of(t))[0]) for t in texts(batch, "text")]
         counts += np.bincount(np.concatenate(cells), minlength=_CELLS)
     if counts.any():
         parts = [p.tobytes() for p in counts.reshape(_PARTS, -1)]
@@ -131,8 +129,8 @@ def sample(shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return (found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
 
 
-def weighted(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shingle, times = shingles(word_hashes(text))
+def weighted(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shingle, times = shingles(words)
     return shingle, times * weights[_cell(shingle)]
 
 
@@ -145,13 +143,13 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 def _signatures(weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in slices(batches, "text"):
             digests, samples = [], []
             for text in texts(batch, "text"):
-                words = word_hashes(text)
+                words = hashes.of(text)
                 digests.append(blake2b(words.tobytes() if len(words) else text.encode(), digest_size=16).digest())
-                shingle, times = shingles(words)
-                samples.append(sample(shingle, times * weights.value[_cell(shingle)]).tobytes() if len(words) else None)
+                samples.append(sample(*weighted(words, weights.value)).tobytes() if len(words) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(digests), pa.array(samples, pa.binary())], names=["id", "digest", "samples"]
             )
@@ -238,6 +236,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verified(weights, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
             keep = []
@@ -246,7 +245,7 @@ def _verified(weights, least: float):
                     known.clear()
                 for text in pair:
                     if text not in known:
-                        known[text] = weighted(text, weights.value)
+                        known[text] = weighted(hashes.of(text), weights.value)
                 keep.append(similarity(known[pair[0]], known[pair[-1]]) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
