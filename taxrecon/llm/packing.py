@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from taxrecon.llm.frames import slices, texts
 
 END_ID = 2
-_CACHED_WORDS = 500_000
 
 
 class WordEncoder:
@@ -33,12 +32,13 @@ class WordEncoder:
     lowered, so the ids of a text are those of its lowered words in a row.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_words: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.most_words = most_words
 
     def _encode(self, batch: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
@@ -48,7 +48,7 @@ class WordEncoder:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [t.encode().lower().split() for t in batch]
         new = {w for ws in words for w in ws} - self.known.keys()
-        if len(self.known) + len(new) > _CACHED_WORDS:
+        if len(self.known) + len(new) > self.most_words:
             self.known.clear()
             new = {w for ws in words for w in ws}
         self.known.update(zip(new, self._encode([w.decode() for w in new])))
@@ -61,9 +61,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, most_words: int) -> WordEncoder:
     """The encoder of a tokenizer file, kept between the tasks of a worker."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
 
 
 @dataclass
@@ -108,7 +108,7 @@ def balance(pieces: list[Piece], room: np.ndarray, quadratic: float) -> tuple[li
 
 def pack(
     df: DataFrame, id: str, text: str, tokenizer: str, length: int = 4096, group_tokens: int = 2_000_000,
-    quadratic: float = 1 / 4096, with_ids: bool = False,
+    quadratic: float = 1 / 4096, with_ids: bool = False, cached_words: int = 1_500_000,
 ) -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence.
 
@@ -116,7 +116,8 @@ def pack(
     sequences hold exactly ``length`` tokens but for the last of a partition, whose lengths are
     powers of two. Null ids and repeated rows are packed like any others, and other columns of
     ``df`` play no part. Ties go to the earlier sequence. ``tokenizer`` is the path of a tokenizer
-    file; ``with_ids`` adds the token ids.
+    file; ``with_ids`` adds the token ids. A worker remembers the ids of up to ``cached_words`` words,
+    about 200 bytes each; fewer take less memory and more time.
     """
     schema = f"{id} {dict(df.dtypes)[id]}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -147,7 +148,7 @@ def pack(
         for batch in slices(batches, "text"):
             kind = batch.schema.field("id").type
             whole = []
-            for key, raw in zip(batch.column("id").to_pylist(), encoder(tokenizer).encode(texts(batch, "text"))):
+            for key, raw in zip(batch.column("id").to_pylist(), encoder(tokenizer, cached_words).encode(texts(batch, "text"))):
                 ids = np.frombuffer(raw + end, "<u4")
                 piece = Piece(key, ids, 0, len(ids))
                 while len(piece.ids) >= length:
