@@ -98,3 +98,73 @@ def test_document_blocks_repeat_merged_cells(spark, scratch):
         (2, 0, "paragraph", "end", None),
     ]
     assert got[0]["entity"] == "C1"
+
+
+def _inline_xlsx(rows):
+    """A workbook whose cells are all typed text or numbers, without shared strings."""
+    def cell(v):
+        if v is None:
+            return "<c/>"
+        return f"<c><v>{v}</v></c>" if isinstance(v, (int, float)) else f'<c t="inlineStr"><is><t>{v}</t></is></c>'
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
+    data = "".join(f"<row>{''.join(map(cell, r))}</row>" for r in rows)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{office}"><sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{package}"><Relationship Id="rId1" Type="x" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{data}</sheetData></worksheet>")
+    return buf.getvalue()
+
+
+def _save(content, *parts):
+    path = os.path.join(*parts)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as fh:
+        fh.write(content)
+
+
+def test_journal_export_of_the_accounting_package(spark, scratch):
+    # Made-up journal lines under the package's own field names.
+    header = ["$Key", "$Date", "$Led_Lineno", "$LedgerName", "$Amount", "$Led_Group", "$Party_LedName",
+              "$UpdatedDate", "$UpdatedTime", "$Year_from", "$Company_number", "$Unknown"]
+    line = [11, 45383, 2, "Freight", -1200.5, "Direct Expenses", None, 45384, "10:30:05", 45383, "C7", "x"]
+    _save(_inline_xlsx([header, line, [*line[:8], 0.5, *line[9:]]]), scratch, "Daybook.xlsx")
+    got = workbooks.read_journal_exports(spark, scratch).orderBy("row_index").collect()
+    assert [str(r["updated_at"]) for r in got] == ["2024-04-02 10:30:05", "2024-04-02 12:00:00"]
+    r = got[0]
+    assert (r["voucher_key"], str(r["txn_date"]), r["line_no"], r["ledger"], str(r["amount"]), r["party"], r["entity"]) == (
+        11, "2024-04-01", 2, "Freight", "-1200.50", None, "C7/FY2024-25")
+
+
+def test_ledger_export_takes_its_company_from_the_folder(spark, scratch):
+    _save(_inline_xlsx([["$Name", "$IncomeTaxNumber"], ["Acme", "AAACA1111A"]]), scratch, "C7", "FY2024-25", "Ledger.xlsx")
+    r = workbooks.read_ledger_exports(spark, scratch).first()
+    assert (r["entity"], r["ledger_name"], r["income_tax_number"], r["parent"]) == ("C7/FY2024-25", "Acme", "AAACA1111A", None)
+
+
+def test_workbook_without_a_required_column_fails(spark, scratch):
+    _save(_inline_xlsx([["$Name", "PAN"], ["Acme", "AAACA1111A"]]), scratch, "Ledger.xlsx")
+    with pytest.raises(Exception, match="Ledger.xlsx: income_tax_number"):
+        workbooks.read_ledger_exports(spark, scratch).collect()
+
+
+def test_document_keeps_vertical_merges_tabs_and_breaks():
+    w = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
+
+    def tc(inner, props=""):
+        return f"<w:tc><w:tcPr>{props}</w:tcPr><w:p><w:pPr><w:tabs><w:tab/></w:tabs></w:pPr><w:r>{inner}</w:r></w:p></w:tc>"
+
+    rows = [
+        tc("<w:t>Acme</w:t>", '<w:gridSpan w:val="2"/><w:vMerge w:val="restart"/>') + tc("<w:t>1</w:t><w:tab/><w:t>2</w:t>"),
+        tc("", '<w:gridSpan w:val="2"/><w:vMerge/>') + tc("<w:t>3</w:t><w:br/><w:t>4</w:t>"),
+        tc("") + tc("<w:t>b</w:t>") + tc("<w:t>5</w:t>"),
+    ]
+    body = "<w:tbl>" + "".join(f"<w:tr>{r}</w:tr>" for r in rows) + "</w:tbl>"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("word/document.xml", f'<w:document xmlns:w="{w}"><w:body>{body}</w:body></w:document>')
+    assert [b[4] for b in documents.document_blocks(buf.getvalue())] == [
+        ["Acme", "Acme", "1\t2"], ["Acme", "Acme", "3\n4"], ["", "b", "5"]]
