@@ -75,9 +75,9 @@ def not_considered_vouchers(daybook: DataFrame, profile: DataFrame | None = None
     )
 
 
-def booked_by_month(postings: DataFrame) -> DataFrame:
-    """Booked tax per (entity, month, raw vendor)."""
-    return postings.groupBy("entity", "month", "vendor").agg(
+def booked_by_month(postings: DataFrame, *also_by: str) -> DataFrame:
+    """Booked tax per (entity, month, raw vendor), and per column of ``also_by`` if any."""
+    return postings.groupBy(*also_by, "entity", "month", "vendor").agg(
         F.sum("tds_amount").cast(MONEY).alias("booked"), F.count(F.lit(1)).alias("postings")
     )
 

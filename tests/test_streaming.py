@@ -1,10 +1,14 @@
 """Streams over landed journal files equal one batch load, across a stop and restart."""
 
+import datetime
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxrecon.operators.booked import booked_by_month, booked_tax_postings
+from taxrecon.sources.schemas import DAYBOOK_LINES
 from taxrecon.sources.tables import read_table
 from taxrecon.streaming import booked as sb
 from taxrecon.streaming import ingest as si
@@ -35,8 +39,40 @@ def test_stream_ingest_restart(spark, data_dir, scratch):
 def test_stream_booked_matches_batch(spark, data_dir, scratch):
     raw, second = land(spark, data_dir, scratch)
     paths = sb.BookedStreamPaths(f"{scratch}/landing/*", f"{scratch}/store", f"{scratch}/ck")
-    sb.start_booked_stream(spark, paths, files_per_batch=2).awaitTermination()
+    sb.start_booked_stream(spark, paths, files_per_batch=2, vouchers_per_range=400).awaitTermination()
     second()
-    sb.start_booked_stream(spark, paths, files_per_batch=2).awaitTermination()
+    sb.start_booked_stream(spark, paths, files_per_batch=2, vouchers_per_range=400).awaitTermination()
     cols = ["entity", "month", "vendor", "booked", "postings"]
     assert rows(sb.current_totals(spark, paths), cols) == rows(booked_by_month(booked_tax_postings(raw)), cols)
+
+
+def journal(spark, *lines):
+    """Made-up journal lines: (voucher, line, ledger, group, amount)."""
+    values = [("E", v, n, datetime.date(2024, 5, 3), ledger, group, Decimal(amount)) for v, n, ledger, group, amount in lines]
+    known = spark.createDataFrame(values, "entity string, voucher_key long, line_no int, txn_date date, ledger string, "
+                                          "ledger_group string, amount decimal(18,2)")
+    return known.select([F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in DAYBOOK_LINES])
+
+
+def test_booked_batch_rewrites_only_its_own_ranges_and_survives_a_stop(spark, scratch, monkeypatch):
+    paths = sb.BookedStreamPaths("unused", scratch, "unused")
+    apply = sb._apply_batch(paths, 100)
+    tax = "Duties & Taxes"
+    apply(journal(spark, (1, 1, "Rent", "Indirect Expenses", -500), (1, 2, "Acme", "Sundry Creditors", 450),
+                  (1, 3, "TDS 194I", tax, 50), (250, 1, "Rent", "Indirect Expenses", -90), (250, 2, "TDS 194I", tax, 9)), 0)
+    totals = lambda: rows(sb.current_totals(spark, paths), ["vendor", "booked", "postings"])
+    assert totals() == [("Acme", Decimal("50.00"), 1)]
+
+    # The creditor of voucher 250 arrives late. The first attempt stops before its list is committed.
+    late = journal(spark, (250, 3, "Bolt", "Sundry Creditors", 81))
+    with monkeypatch.context() as broken:
+        broken.setattr(sb, "write_version", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            apply(late, 1)
+    assert totals() == [("Acme", Decimal("50.00"), 1)]
+    for _ in range(2):  # a batch repeated after its commit changes nothing
+        apply(late, 1)
+        assert totals() == [("Acme", Decimal("50.00"), 1), ("Bolt", Decimal("9.00"), 1)]
+    folders = {r["voucher_range"]: r["folder"] for r in sb.read_current(spark, paths.ranges, sb.RANGES).collect()}
+    assert "/00000000-" in folders[0] and "/00000001-" in folders[2]
