@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime
 import decimal
 import tempfile
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +55,16 @@ def checkpoint_dir(spark) -> str:
     return made
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    What reads it several times then repeats no work, and a lost executor costs a reread.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_ranges(df: DataFrame, ranges: int | None = None) -> int:
     if ranges:
         return ranges
@@ -166,6 +177,7 @@ def prefix_scan(
     The range buckets are cut on ``bounds_on`` (default: the order columns), which must be
     non-decreasing along ``order`` within each group; bounds are sampled from ``bounds_source``
     (default: ``df``). Rows that tie on (keys, order) are taken in an arbitrary order.
+    ``df`` is evaluated twice, once with few columns; store it first if it is costly.
     Key columns are matched with plain equality, which lets the joins reuse the window's
     partitioning; pass ``nullable_keys`` when a key column may be NULL.
     """
@@ -212,7 +224,10 @@ def prefix_scan(
         F.count(F.lit(1)).over(before).alias("__scan_before"),
         *[F.sum(f"{tmp[name]}_p").over(before).alias(f"{tmp[name]}_o") for name in sums],
         *[F.last(f"{tmp[name]}_p", ignorenulls=True).over(before).alias(f"{tmp[name]}_o") for name in carries],
-    ).filter(F.col("__scan_before") > 0)
+        *[F.sum(f"{tmp[name]}_p").over(Window.partitionBy(*keys)).alias(f"{tmp[name]}_t") for name in totals],
+    )
+    if not totals:
+        offsets = offsets.filter(F.col("__scan_before") > 0)
 
     cond = [F.col(f"__scan_loc.{_BUCKET}") == F.col(f"__scan_off.{_BUCKET}")]
     cond += [same(F.col(f"__scan_loc.{k}"), F.col(f"__scan_off.{k}")) for k in keys]
@@ -225,14 +240,8 @@ def prefix_scan(
     out_cols += [
         F.coalesce(F.col(f"__scan_loc.{tmp[n_]}_l"), F.col(f"__scan_off.{tmp[n_]}_o")).alias(n_) for n_ in carries
     ]
-    out = joined.select(*out_cols)
-    if totals:
-        group = summary.groupBy(*keys).agg(*[F.sum(f"{tmp[n_]}_p").alias(f"__scan_t_{i}") for i, n_ in enumerate(totals)])
-        cond = [same(F.col(f"__scan_out.{k}"), F.col(f"__scan_grp.{k}")) for k in keys]
-        cols = [F.col(f"__scan_out.{c}") for c in out.columns]
-        cols += [F.col(f"__scan_grp.__scan_t_{i}").alias(n_) for i, n_ in enumerate(totals)]
-        out = out.alias("__scan_out").join(group.alias("__scan_grp"), cond, "left").select(*cols)
-    return out
+    out_cols += [F.col(f"__scan_off.{tmp[n_]}_t").alias(n_) for n_ in totals]
+    return joined.select(*out_cols)
 
 
 def sequence_number(

@@ -35,7 +35,7 @@ from taxrecon.functions import (
     zero_money,
 )
 from taxrecon.operators.lines import expense_lines, first_creditors, usable_party
-from taxrecon.operators.scan import prefix_scan
+from taxrecon.operators.scan import prefix_scan, stored
 
 
 def attach_vendor(expenses: DataFrame, daybook: DataFrame) -> DataFrame:
@@ -102,9 +102,7 @@ def attach_sections(
     return df.drop("__key", "__label", "__turnover", "__vendor_key", "ov_section")
 
 
-def attach_vendor_totals(
-    expenses: DataFrame, ranges: int | None = None, bounds_source: DataFrame | None = None
-) -> DataFrame:
+def attach_vendor_totals(expenses: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per line, two figures of its (entity, raw vendor, section) group, from one skew-safe scan:
 
     * ``vendor_total``: the signed total of the group over the whole input (NULL for section
@@ -112,12 +110,12 @@ def attach_vendor_totals(
     * ``prior``: for goods (194Q) lines, the sum of the group's earlier lines in (month, voucher,
       line) order, applicable or not; copies of one line follow each other. NULL otherwise.
 
-    Both come from one skew-safe scan. Its range bounds are sampled from ``bounds_source`` (the
-    plain expense lines, cheaper than the joined frame) when given.
+    The lines are stored first, so the joins before this step run once although the scan reads its
+    input more than once.
     """
     order = ["month", "voucher_key", "line_no"] + (["row_tag"] if "row_tag" in expenses.columns else [])
     scanned = prefix_scan(
-        expenses,
+        stored(expenses, "sectioned-expenses"),
         ["entity", "vendor", "section"],
         order,
         sums={"prior": F.col("amount")},
@@ -125,7 +123,6 @@ def attach_vendor_totals(
         include_current=False,
         ranges=ranges,
         bounds_on=["entity", *order],
-        bounds_source=bounds_source,
     )
     return scanned.withColumns(
         {
@@ -252,13 +249,12 @@ def rule_chain(
     *,
     threshold: int = GOODS_THRESHOLD,
     ranges: int | None = None,
-    bounds_source: DataFrame | None = None,
 ) -> DataFrame:
     """The rules, in order, over selected expense lines."""
     df = attach_vendor(lines, daybook)
     df = attach_pan(df, pan_map)
     df = attach_sections(df, labels, company_years, overrides)
-    df = attach_vendor_totals(df, ranges, bounds_source)
+    df = attach_vendor_totals(df, ranges)
     df = attach_applicability(df, rates)
     return attach_tax(df, threshold)
 

@@ -1,8 +1,7 @@
 """One computation run over a set of books: every stage as a lazily built DataFrame.
 
 ``TaxRun`` wires the operators together in the order the rules require and builds each stage at
-most once per run, so several reports share one plan for their common inputs. Nothing executes
-until a report is written or collected.
+most once per run, so several reports share one plan for their common inputs.
 """
 
 from __future__ import annotations
@@ -29,8 +28,9 @@ from taxrecon.sources.tables import ROW_TAG
 class TaxRun:
     """All stages of one run. ``ranges`` sets the number of range partitions of ordered scans.
 
-    Every branch of a report scans the journal files for itself, with its own columns and filters,
-    so a report always shows the files as they are when it runs.
+    Every branch of a report scans the journal files for itself, with its own columns and filters.
+    Expense lines with their sections are stored in the shared folder when a stage that needs vendor
+    totals is first used, so such a report shows the files as they were then.
     """
 
     def __init__(self, books: Books, config: RunConfig | None = None, ranges: int | None = None):
@@ -90,7 +90,8 @@ class TaxRun:
 
     @cached_property
     def totalled(self) -> DataFrame:
-        return wh.attach_vendor_totals(self.sectioned, self.ranges, self.expense_lines)
+        # Only the expense report shows narrations; they are too long to store for the other ones.
+        return wh.attach_vendor_totals(self.sectioned.drop("narration"), self.ranges)
 
     @cached_property
     def applicability(self) -> DataFrame:
@@ -111,7 +112,6 @@ class TaxRun:
         return wh.rule_chain(
             self.numbered_lines, self.daybook, self.pan_map, self.labels, self.books.company_years,
             self.overrides, self.rates, threshold=self.config.goods_threshold, ranges=self.ranges,
-            bounds_source=self.expense_lines,
         )
 
     @cached_property

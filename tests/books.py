@@ -67,3 +67,15 @@ LABELS = [
         start=1,
     )
 ]
+
+
+def save(books: Books, folder: str) -> str:
+    """Write the tables of ``books`` to ``folder``, where the named reports read them."""
+    tables = {
+        "daybook_lines": books.daybook.drop("row_tag"), "ledger_accounts": books.ledger_accounts,
+        "company_years": books.company_years, "filing_blocks": books.filing_blocks, "withholding_rates": books.rates,
+        "vendor_overrides": books.overrides, "section_labels": books.labels, "label_replies": books.replies,
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder
