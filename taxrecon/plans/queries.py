@@ -13,13 +13,14 @@ from taxrecon.operators import booked as bk
 from taxrecon.operators import classify as cl
 from taxrecon.operators import filing as fl
 from taxrecon.operators import reconcile as rc
+from taxrecon.operators import review as rv
 from taxrecon.operators import rules as ru
 from taxrecon.operators.lines import creditor_lines as _creditor_lines
 from taxrecon.operators.lines import voucher_profile as _voucher_profile
 from taxrecon.plans.inputs import Books
 from taxrecon.plans.run import TaxRun
 from taxrecon.sources import ingest
-from taxrecon.sources.tables import table_path
+from taxrecon.sources.tables import ROW_TAG, table_path
 
 
 def _run(spark: SparkSession, base_dir: str) -> TaxRun:
@@ -338,3 +339,26 @@ def entity_month_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def section_liability_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     r = _run(spark, base_dir)
     return rc.section_liability_by_quarter(r.taxed, r.filing["filed"])
+
+
+# Review ------------------------------------------------------------------------------------------
+
+def repeated_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vouchers exported more than once, with the amounts their copies repeat."""
+    return rv.repeated_exports(_books(spark, base_dir).daybook.drop(ROW_TAG))
+
+
+def tax_payable_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax withheld, cleared and still to be deposited, per tax ledger and month."""
+    return rv.tax_payable_ledger(bk.tax_ledger_lines(_books(spark, base_dir).daybook))
+
+
+def split_threshold_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax ids that pass a limit only when the vendor's spellings are added up."""
+    return rv.split_threshold_vendors(_run(spark, base_dir).taxed)
+
+
+def return_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where filed returns disagree with the tax due, and what to correct in them."""
+    r = _run(spark, base_dir)
+    return rv.return_corrections(r.taxed, r.filing["filed"])

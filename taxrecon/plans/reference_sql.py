@@ -713,6 +713,34 @@ SELECT coalesce(c.entity, f.entity) AS entity, coalesce(c.quarter, f.quarter) AS
 FROM cq c FULL OUTER JOIN fq f ON c.entity = f.entity AND c.quarter = f.quarter AND c.section = f.section
 """
 
+REPEATED_EXPORTS_SQL = f"""WITH copies AS (
+  SELECT *, row_number() OVER (PARTITION BY d) AS copy FROM daybook_lines d
+), lines AS (
+  SELECT entity, voucher_key, count(*) AS n FROM daybook_lines d GROUP BY entity, voucher_key, d
+), even AS (
+  SELECT entity, voucher_key, min(n) = max(n) AS whole_voucher FROM lines GROUP BY entity, voucher_key
+)
+SELECT c.entity, c.voucher_key, count(*) AS surplus_rows, any_value(e.whole_voucher) AS whole_voucher,
+  CAST(sum(greatest(-amount, 0)) AS DECIMAL(18,2)) AS surplus_debit,
+  CAST(sum(greatest(amount, 0)) AS DECIMAL(18,2)) AS surplus_credit,
+  CAST(coalesce(sum(-amount) FILTER (WHERE ledger_group IN {_EXPENSE_GROUPS}), 0) AS DECIMAL(18,2)) AS surplus_expense,
+  CAST(coalesce(sum(amount) FILTER (WHERE {_TAX_LINE}), 0) AS DECIMAL(18,2)) AS surplus_tax
+FROM copies c JOIN even e ON c.entity = e.entity AND c.voucher_key = e.voucher_key
+WHERE copy > 1 GROUP BY c.entity, c.voucher_key
+"""
+
+TAX_PAYABLE_LEDGER_SQL = f"""WITH lines AS (
+  SELECT entity, ledger, {_month('txn_date')} AS month, amount FROM daybook_lines WHERE {_TAX_LINE}
+)
+SELECT m.entity, m.ledger, m.month,
+  CAST(sum(greatest(l.amount, 0)) FILTER (WHERE l.month = m.month) AS DECIMAL(18,2)) AS withheld,
+  CAST(sum(greatest(-l.amount, 0)) FILTER (WHERE l.month = m.month) AS DECIMAL(18,2)) AS cleared,
+  CAST(sum(l.amount) AS DECIMAL(18,2)) AS balance
+FROM (SELECT DISTINCT entity, ledger, month FROM lines) m
+JOIN lines l ON l.entity = m.entity AND l.ledger = m.ledger AND l.month <= m.month
+GROUP BY ALL
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Every reference query by report name."""

@@ -6,7 +6,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from books import save
+from books import daybook, save
+from taxrecon.operators import review
 from taxrecon.plans import queries as q
 from test_golden import E, run
 
@@ -59,3 +60,57 @@ def test_vendor_summary_adds_up_months_and_sections(spark, folder):
     rao = q.vendor_pan_summary(spark, folder).where("vendor = 'RAO CONSULTING'")
     assert values(rao, "pan", "amount_books", "calculated", "booked", "tds_filed") == [
         ("AAAPR2222B", D("90000.50"), 6301, D("12602.00"), D("6300.00"))]
+
+
+def test_repeated_exports_count_only_surplus_copies(spark):
+    def line(key, n, ledger, group, amount):
+        return {"voucher_key": key, "line_no": n, "ledger": ledger, "ledger_group": group, "amount": amount, "master_id": 1,
+                "alter_id": 1, "ledger_master_id": 1}
+
+    rent, tax = line(1, 1, "Rent", "Indirect Expenses", -500), line(1, 2, "TDS 194I", "Duties & Taxes", 50)
+    half, rest = line(2, 1, "Rent", "Indirect Expenses", -7), line(2, 2, "Acme", "Sundry Creditors", 7)
+    lines = daybook(spark, [rent, tax] * 3 + [half, half, rest] + [line(3, 1, "Rent", "Indirect Expenses", -500)])
+    assert [tuple(r)[1:] for r in review.repeated_exports(lines.drop("row_tag")).orderBy("voucher_key").collect()] == [
+        (1, 4, True, D(1000), D(100), D(1000), D(100)), (2, 1, False, D(7), D(0), D(7), D(0))]
+
+
+def test_tax_still_to_be_deposited(spark, folder):
+    got = values(q.tax_payable_ledger(spark, folder).where("ledger = 'TDS on Contract'"), "month", "withheld", "cleared", "balance")
+    assert got == [(APRIL, D(700), D(0), D(700)), (MAY, D(0), D(700), D(0))]
+
+
+def test_limit_missed_by_two_spellings(spark):
+    # Made-up vendor whose two spellings stay below the limit of 100 one by one.
+    rows = [("E", " aaaca1111a", "194C", v, D(a), D(100), r) for v, a, r in (
+        ("Acme", 60, "Below Limits"), ("ACME", 70, "Below Limits"), ("Acme Ltd", 5, "Hardcoded - Goods"))]
+    rows += [("E", "AAACB2222B", "194C", "Bolt", D(90), D(100), "Below Limits")]
+    lines = spark.createDataFrame(
+        rows, "entity string, pan string, section string, vendor string, amount decimal(18,2), limit1 decimal(18,2), reason string")
+    assert [tuple(r) for r in review.split_threshold_vendors(lines).collect()] == [
+        ("E", "AAACA1111A", "194C", ["ACME", "Acme", "Acme Ltd"], D(135), D(100), 2, D(130))]
+
+
+def test_corrections_of_returns(spark, folder):
+    got = values(q.return_corrections(spark, folder), "pan", "section", "difference", "correction")
+    assert got == [
+        ("AAACB3333C", "194Q", D(150), "add"), ("AAACO4444D", "194H", D(-500), "remove"),
+        ("AAAPR2222B", "194C", D(300), "add"), ("AAAPR2222B", "194J", D(-299), "amount")]
+
+
+def test_section_filed_wrongly_is_one_correction(spark):
+    due = spark.createDataFrame([("E", APRIL, "p1", "194C", "Acme", 90, True)],
+                                "entity string, month date, pan string, section string, vendor string, tax long, applicable boolean")
+    filed = spark.createDataFrame([("E", APRIL, "P1 ", "194J", "Acme", D(90))],
+                                  "entity string, month date, pan string, section string, vendor string, tds_deducted decimal(18,2)")
+    got = values(review.return_corrections(due, filed), "section", "calculated", "filed", "correction")
+    assert got == [("194C", 90, D(0), "section"), ("194J", 0, D(90), "section")]
+
+
+def test_restated_months(spark):
+    def figures(*rows):
+        return spark.createDataFrame(rows, "entity string, month date, vendor string, section string, calculated long")
+
+    earlier = figures(("E", APRIL, "Acme", "194C", 10), ("E", APRIL, "Bolt", "194C", 5), ("E", MAY, "Gone", "194C", 3))
+    later = figures(("E", APRIL, "Acme", "194C", 12), ("E", APRIL, "Bolt", "194C", 5), ("E", JUNE, "Acme", "194C", 8))
+    assert values(review.restated_liability(earlier, later, JUNE), "vendor", "previous", "current", "change") == [
+        ("Acme", 10, 12, 2), ("Gone", 3, 0, -3)]
