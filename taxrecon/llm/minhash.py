@@ -27,6 +27,7 @@ SIMILAR = 0.8
 BANDS, ROWS = 14, 3  # a pair at similarity 0.8 misses every band once in 20,000 times
 SAMPLES = BANDS * ROWS
 WINDOW = 4
+BLOCK = 200  # texts of a large bucket that are compared with as many others in one step
 _WORD = re.compile(r"\w+")
 _CELLS, _PARTS = 1 << 18, 16
 # A shingle's frequency counts from this share of documents: what a few copies have in common keeps
@@ -162,6 +163,7 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         samples = np.frombuffer(b"".join(batch.column("samples").to_pylist()), np.uint32).reshape(-1, SAMPLES).astype(np.uint64)
         keys, orders = [], []
+        numbers = np.repeat(np.arange(BANDS, dtype=np.int32), len(samples))
         for band in range(BANDS):
             key = np.full(len(samples), band + 1, np.uint64)
             for i in range(band * ROWS, band * ROWS + ROWS):
@@ -171,8 +173,8 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             after = [(band * ROWS + ROWS + i) % SAMPLES for i in range(2)]
             orders.append((samples[:, after[0]] << np.uint64(32) | samples[:, after[1]]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([batch.column("id")] * BANDS), pa.array(np.concatenate(keys)), pa.array(np.concatenate(orders))],
-            names=["id", "key", "next"],
+            [pa.concat_arrays([batch.column("id")] * BANDS), pa.array(numbers), pa.array(np.concatenate(keys)), pa.array(np.concatenate(orders))],
+            names=["id", "band", "key", "next"],
         )
 
 
@@ -259,6 +261,99 @@ def _verify(pairs: DataFrame, documents: DataFrame, weights, least: float) -> Da
     return both.mapInArrow(_verified(weights, least), "a long, b long")
 
 
+def _tile_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a tile's texts from different components that agree in enough samples.
+
+    A pair that shares several bands is found in the first of them only.
+    """
+    ids, far, component = (tile[c].to_numpy() for c in ("id", "far", "component"))
+    samples = np.frombuffer(b"".join(tile["samples"].to_pylist()), np.uint32).reshape(-1, SAMPLES)
+    rows, columns = (np.flatnonzero(~far), np.flatnonzero(far)) if far.any() else (np.arange(len(ids)),) * 2
+    agreed = (samples[rows][:, None] == samples[columns][None]).sum(axis=2)
+    open_ = (agreed * 2 >= SAMPLES) & (component[rows][:, None] != component[columns][None])
+    x, y = np.nonzero(open_ if far.any() else np.triu(open_))
+    x, y = rows[x], columns[y]
+    shared = (samples[x] == samples[y]).reshape(-1, BANDS, ROWS).all(axis=2)
+    first = shared.argmax(axis=1) == tile["band"][0].as_py()
+    x, y = ids[x[first]], ids[y[first]]
+    return np.minimum(x, y), np.maximum(x, y)
+
+
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each tile, from rows sorted by tile."""
+    held: list[pa.RecordBatch] = []
+
+    def found(tiles: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        tile, a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start, end in zip([0, *ends[:-1]], ends):
+            pairs = _tile_pairs(tiles.slice(start, end - start))
+            for column, more in zip((a, b), pairs):
+                column.append(more)
+            tile.append(np.full(len(pairs[0]), tiles["tile"][start].as_py()))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (tile, a, b)], names=["tile", "a", "b"])
+
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        tile = rows["tile"].to_numpy()
+        ends = np.flatnonzero(tile[1:] != tile[:-1]) + 1
+        if len(ends):
+            yield found(rows, ends)
+            rows = rows.slice(ends[-1])
+        held = rows.to_batches()
+    if held:
+        rows = pa.Table.from_batches(held)
+        yield found(rows, np.array([len(rows)]))
+
+
+def _open_pairs(signatures: DataFrame, groups: DataFrame) -> DataFrame:
+    """All likely pairs (tile, a, b) of texts that share a bucket but not a component.
+
+    A bucket's texts are dealt into blocks, and each two blocks form a tile, so that many tasks
+    share the work of a large bucket. Buckets that lie within one component have nothing to add.
+    """
+    members = signatures.mapInArrow(_band_rows, "id long, band int, key long, next long").drop("next")
+    members = members.join(sized(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    buckets = members.groupBy("key").agg(F.count("id").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    buckets = stored(buckets.where("n > 2 AND low < high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-buckets")
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    dealt = members.join(sized(buckets), "key").withColumn("block", block).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    )
+    tile = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+    dealt = dealt.select(tile, "band", "id", "component", (F.col("block") > F.col("other")).alias("far"))
+    return dealt.join(signatures, "id").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        _across, "tile long, a long, b long"
+    )
+
+
+def _tile_links(weights, least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, tile = WordHashes(), None
+        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in slices(batches, "text"):
+            keep = []
+            for at, a, b, text in zip(*(batch.column(c).to_pylist() for c in ("tile", "a", "b", "text"))):
+                if at != tile:
+                    tile, known = at, {}
+                if b is None:
+                    known[a] = weighted(hashes.of(text), weights.value)
+                keep.append(b is not None and similarity(known[a], known[b]) >= least)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def _verify_tiles(pairs: DataFrame, rows: DataFrame, weights, least: float) -> DataFrame:
+    """The pairs whose whole texts are similar enough; each text goes once to each of its tiles."""
+    ends = stored(pairs.select("tile", F.explode(F.array("a", "b")).alias("id")).distinct(), "open-ids")
+    documents = rows.join(sized(ends.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"])
+    sent = ends.join(documents, "id").select("tile", F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
+    both = sent.unionByName(pairs.withColumn("text", F.lit(None).cast("string")))
+    return both.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first()).mapInArrow(
+        _tile_links(weights, least), "a long, b long"
+    )
+
+
 def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -> DataFrame:
     """One row per row: ``id``, ``class_id``, ``component_id`` and ``kept`` (it names its component).
 
@@ -268,9 +363,10 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
     and have no other links. ``id`` is a whole number; a null id stays alone, and rows that repeat
     an id share its class. Other columns of ``df`` play no part.
 
-    In a bucket of many texts each is compared with those next to it when sorted by further samples
-    and with the first one, instead of with all. Every text first has its likeliest partner
-    verified, then all pairs that could still join two components.
+    In a bucket of many texts each is first compared with those next to it when sorted by further
+    samples and with the first one. Every text has its likeliest partner verified, then the pairs
+    that could still join two components. That links most copies. Last, all remaining pairs of a
+    bucket are compared, but for those that lie in one component by then.
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     session = df.sparkSession
@@ -281,7 +377,7 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
         .select("digest", "first.*"), "classes",
     )
     signatures = classes.where("samples IS NOT NULL").select("id", "samples")
-    bands = signatures.mapInArrow(_band_rows, "id long, key long, next long")
+    bands = signatures.mapInArrow(_band_rows, "id long, band int, key long, next long")
     pairs = _pairs(bands)
     side = lambda end: signatures.select(F.col("id").alias(end), F.col("samples").alias(f"of_{end}"))
     likely = stored(
@@ -301,6 +397,10 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
     )
     trees = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
     groups = components(trees.unionByName(_verify(open_pairs, documents, weights, least)))
+    rest = stored(_open_pairs(signatures, groups), "open-pairs")
+    if not rest.isEmpty():
+        trees = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = components(trees.unionByName(_verify_tiles(rest, rows, weights, least)))
 
     named = classes.select("digest", F.col("id").alias("class_id")).join(
         groups.withColumnRenamed("id", "class_id"), "class_id", "left"

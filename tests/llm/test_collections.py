@@ -48,6 +48,22 @@ def test_near_duplicates(spark):
     assert minhash.near_duplicates(df.limit(0), "id", "text").count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    random = np.random.default_rng(8)
+    words = lambda n: ["".join(random.choice(list("abcdefghij"), 7)) for _ in range(n)]
+    template = words(600)
+    texts = [" ".join(template + words(40)) for _ in range(400)]
+    texts += [" ".join(t.split()[:-19] + words(19)) for t in texts[:60]]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    weights = minhash.shingle_weights(df, "text")
+    sets = [minhash.weighted(minhash.WordHashes().of(t), weights) for t in texts]
+    pairs = [(i, k) for k in range(len(texts)) for i in range(k) if minhash.similarity(sets[i], sets[k]) >= minhash.SIMILAR]
+    assert len(pairs) == 60
+    expected = {i: i for i in range(len(texts))} | dict(components(spark.createDataFrame(pairs, "a long, b long")).collect())
+    got = {r.id: r.component_id for r in minhash.near_duplicates(df, "id", "text").collect()}
+    assert got == expected
+
+
 def clustered(count=600):
     random = np.random.default_rng(5)
     centres = random.normal(size=(40, 12))
