@@ -1,9 +1,9 @@
 """Encode texts into SentencePiece ids and back, dropping some merges to vary the segmentation.
 
 A byte-pair model joins neighbouring pieces, best merge first, from an agenda. With dropout each
-merge taken from the agenda is skipped when a hash of the seed, the merge and its place falls under
-the dropout rate. The same seed always gives the same ids, other seeds give other segmentations of
-the same text, and all of them decode to it.
+merge taken from the agenda is skipped with the chance of the dropout rate, drawn from the seed and
+the place in the text, so a word that recurs is cut in other ways. The same seed always gives the
+same ids, other seeds give other segmentations of the same text, and all of them decode to it.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from heapq import heapify, heappop, heappush
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,30 @@ from taxrecon.llm.frames import slices, texts
 # No piece holds a space behind another character, so no merge crosses such a place.
 _CHUNK = re.compile(r" *[^ ]+| +")
 _CACHED_CHUNKS = 400_000
-_MIX = 0xFFFFFFFF
+_LONG = 40  # longer chunks hardly ever recur with the same merges skipped
+_MIX = 0xFFFFFFFFFFFFFFFF
 
 
-class Segments(dict):
-    """Ids (as 32-bit bytes) of chunks of text under one seed, worked out when first asked for."""
+class Gaps:
+    """Draws how many merges pass between two skipped ones, from the top 16 bits of a running state."""
 
-    def __init__(self, coder: PieceCoder, seed: int, dropout: float):
-        super().__init__()
-        self.coder, self.seed, self.limit = coder, seed * 0x9E3779B1 & _MIX, int(dropout * (_MIX + 1))
+    def __init__(self, dropout: float):
+        chance = (np.arange(1 << 16) + 0.5) / (1 << 16)
+        with np.errstate(divide="ignore"):
+            self.table = np.minimum(np.log(chance) / np.log1p(-dropout), 1 << 30).astype(np.int64)
+        self.list = self.table.tolist()
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= _CACHED_CHUNKS:
-            self.clear()
-        found = self[chunk] = np.array(self.coder.segment(chunk, self.seed, self.limit), "<i4").tobytes()
-        return found
+
+def _states(seed: int, count: int) -> np.ndarray:
+    """A well-mixed 64-bit state for each place of a text."""
+    state = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed & _MIX)
+    state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return state ^ state >> np.uint64(31)
+
+
+def _next(state: int) -> int:
+    return state * 0x5851F42D4C957F2D + 0x14057B7EF767814F & _MIX
 
 
 class PieceCoder:
@@ -47,7 +56,7 @@ class PieceCoder:
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=path)
+        self.model = model = SentencePieceProcessor(model_file=path)
         self.merges: dict[str, int] = {}  # piece to id; among merges the lower id comes first
         self.raw: list[bytes] = []
         self.of_byte = [0] * 256
@@ -63,26 +72,35 @@ class PieceCoder:
                 self.merges[piece.replace("▁", " ")] = i
                 self.raw.append(piece.replace("▁", " ").encode())
         self.order = {p: -model.get_score(i) for p, i in self.merges.items()}
-        self.segments: dict[tuple[int, float], Segments] = {}
+        self.last_byte = max(self.of_byte)
+        self.whole: dict[str, bytes] = {}
+        self.tries: dict[str, int] = {}
+        self.skipped: dict[tuple, tuple[bytes, int]] = {}
+        self.gaps: dict[float, Gaps] = {}
 
-    def segment(self, chunk: str, seed: int = 0, limit: int = 0) -> list[int]:
-        """Ids of a chunk; a merge whose hash is under ``limit`` is skipped."""
+    def segment(self, chunk: str, skip: int = -1, state: int = 0, gaps: list[int] | None = None) -> tuple[bytes, int, tuple]:
+        """Ids (as 32-bit bytes) of a chunk, how many merges came up, and which of them were skipped.
+
+        The merge number ``skip`` is the first one skipped; ``state`` and ``gaps`` give the others.
+        """
         part: list[str | None] = list(chunk)
         n = len(part)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         order = self.order
         agenda = [(order[p], i, p) for i in range(n - 1) if (p := chunk[i : i + 2]) in order]
         heapify(agenda)
+        tries, skipped = 0, []
         while agenda:
             rank, i, joined = heappop(agenda)
             j = after[i]
             if part[i] is None or j >= n or part[i] + part[j] != joined:
                 continue
-            if limit:
-                h = (self.merges[joined] * 0x85EBCA6B ^ (i + 1) * 0xC2B2AE35 ^ seed) & _MIX
-                h = (h ^ h >> 15) * 0x2C1B3C6D & _MIX
-                if (h ^ h >> 12) * 0x297A2D39 & _MIX < limit:
-                    continue
+            tries += 1
+            if tries - 1 == skip:
+                skipped.append(skip)
+                state = _next(state)
+                skip = tries + gaps[state >> 48]
+                continue
             part[i], part[j] = joined, None
             k = after[i] = after[j]
             if k < n:
@@ -96,16 +114,58 @@ class PieceCoder:
             if p is not None:
                 found = self.merges.get(p)
                 ids += [self.of_byte[b] for b in p.encode()] if found is None else [found]
+        return np.array(ids, "<i4").tobytes(), tries, tuple(skipped)
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember the ids of new chunks without dropout, and how many merges they take."""
+        # The library is faster, but knows no spaces other than one in front, and hides the number
+        # of merges where it falls back to bytes.
+        plain = [c for c in chunks if c[0] == " " and c[1:2] not in ("", " ") and "▁" not in c]
+        for chunk, ids in zip(plain, self.model.encode([c[1:] for c in plain])):
+            if min(ids, default=0) > self.last_byte:
+                self.whole[chunk] = np.array(ids, "<i4").tobytes()
+                self.tries[chunk] = len(chunk) - len(ids)
+        for chunk in [c for c in chunks if c not in self.whole]:
+            self.whole[chunk], self.tries[chunk], _ = self.segment(chunk)
+
+    def _varied(self, chunk: str, skip: int, state: int, gaps: list[int]) -> bytes:
+        """Ids of a chunk with skipped merges, remembered by the merges that were skipped."""
+        key, at, now = (chunk, skip), skip, state
+        while found := self.skipped.get(key):
+            now = _next(now)
+            at += 1 + gaps[now >> 48]
+            if at >= found[1]:
+                return found[0]
+            key += (at,)
+        ids, tries, skipped = self.segment(chunk, skip, state, gaps)
+        if len(chunk) <= _LONG:
+            if len(self.skipped) >= _CACHED_CHUNKS:
+                self.skipped.clear()
+            self.skipped[chunk, *skipped] = ids, tries
         return ids
 
     def encode(self, text: str, seed: int = 0, dropout: float = 0.0) -> np.ndarray:
-        """Ids of a text; an empty text has none."""
+        """Ids of a text; an empty text has none. Every place of the text has merges skipped anew."""
         if not text:
             return np.zeros(0, "<i4")
-        known = self.segments.get((seed, dropout))
-        if known is None:
-            known = self.segments[seed, dropout] = Segments(self, seed, dropout)
-        return np.frombuffer(b"".join(map(known.__getitem__, _CHUNK.findall(" " + text))), "<i4")
+        chunks = _CHUNK.findall(" " + text)
+        if new := {c for c in chunks if c not in self.whole}:
+            if len(self.whole) + len(new) > _CACHED_CHUNKS:
+                self.whole.clear()
+                self.tries.clear()
+                new = set(chunks)
+            self._learn(new)
+        ids = list(map(self.whole.__getitem__, chunks))
+        if dropout:
+            gaps = self.gaps.get(dropout)
+            if gaps is None:
+                gaps = self.gaps[dropout] = Gaps(dropout)
+            states = _states(seed, len(chunks))
+            first = gaps.table[states >> np.uint64(48)]
+            hit = np.flatnonzero(first < np.fromiter(map(self.tries.__getitem__, chunks), np.int64, len(chunks)))
+            for i, skip, state in zip(hit.tolist(), first[hit].tolist(), states[hit].tolist()):
+                ids[i] = self._varied(chunks[i], skip, state, gaps.list)
+        return np.frombuffer(b"".join(ids), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; the space that encoding puts in front is taken off."""
@@ -119,12 +179,12 @@ def coder(path: str) -> PieceCoder:
 
 
 def encode_pieces(
-    df: DataFrame, id: str, text: str, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 4
+    df: DataFrame, id: str, text: str, model: str, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """One row per row: ``id``, the ``ids`` of its whole text, and whether they decode to it.
 
-    ``model`` is the path of a SentencePiece model file. Rows take one of ``variants`` seeds by
-    their id, so that words recur in several segmentations. Null and empty texts have no ids.
+    ``model`` is the path of a SentencePiece model file. Which merges are
+    skipped depends on the seed, the row's id and the place in its text. Null and empty texts have no ids.
     Repeated rows get equal ids, and other columns of ``df`` play no part.
     """
 
@@ -133,7 +193,8 @@ def encode_pieces(
         for batch in slices(batches, "text"):
             ids, lossless = [], []
             for key, t in zip(batch.column("id").to_pylist(), texts(batch, "text")):
-                found = own.encode(t, seed * variants + crc32(str(key).encode()) % variants, dropout)
+                drawn = blake2b(f"{seed} {key}".encode(), digest_size=8).digest()
+                found = own.encode(t, int.from_bytes(drawn, "little"), dropout)
                 ids.append(found)
                 lossless.append(own.decode(found) == t)
             yield pa.RecordBatch.from_arrays(

@@ -90,6 +90,10 @@ def test_pieces_decode_and_match_the_library_without_dropout(spark, tokenizers):
         varied = [coder.encode(text, seed, 0.3) for seed in range(3)]
         assert all(coder.decode(v) == text for v in varied)
     assert len({tuple(coder.encode(ENGLISH, seed, 0.3)) for seed in range(5)}) > 1
+    recurring = coder.encode("house with information " * 400, 1, 0.1).tolist()
+    cuts = {tuple(x.split("|")) for x in "|".join(library.id_to_piece(recurring)).split("|▁")}
+    assert len(cuts) > 12  # one word takes many forms within one text
+    assert coder.encode("information " * 50, 1, 0.1).tolist() == pieces.PieceCoder(path).encode("information " * 50, 1, 0.1).tolist()
     rows = pieces.encode_pieces(documents(spark, ODD), "doc_id", "text", path).collect()
     assert len(rows) == 6 and all(r.lossless for r in rows)
 
