@@ -9,6 +9,8 @@ inside each task over groups of documents: no token crosses the network, and mem
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from taxrecon.llm.frames import slices, texts
 
 END_ID = 2
+# Composing an accent with a capital and then lowering it may differ from lowering it first.
+_CAPITAL_AND_MARK = re.compile("[A-Z][" + "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.combining(c)) + "]")
 
 
 class WordEncoder:
@@ -54,7 +58,7 @@ class WordEncoder:
         self.known.update(zip(new, self._encode([w.decode() for w in new])))
         ids = [b"".join(map(self.known.__getitem__, ws)) for ws in words]
         # A special token's name may hold capitals that lowering would turn into another name.
-        marked = [i for i, t in enumerate(batch) if "<|" in t]
+        marked = [i for i, t in enumerate(batch) if "<|" in t or not t.isascii() and _CAPITAL_AND_MARK.search(t)]
         for i, whole in zip(marked, self._encode([batch[i] for i in marked])):
             ids[i] = whole
         return ids

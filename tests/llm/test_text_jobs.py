@@ -103,6 +103,7 @@ def test_packing_covers_every_token_once(spark, tokenizers):
 
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     texts = {i: f"{ENGLISH}, don't! {i} " * (i * 7 % 40) for i in range(60)} | {99: "<|ENDOFTEXT|> É"}
+    texts |= {100 + i: f"a {c} b" for i, c in enumerate(["H\u0331", "T\u0308", "W\u030a", "Y\u030a", "J\u030c", "H\u05b0\u0331"])}
     df = documents(spark, [(i, t, "a") for i, t in texts.items()])
     rows = packing.pack(df, "doc_id", "text", path, length=256, group_tokens=5000).collect()
     places, lengths = {}, {}
