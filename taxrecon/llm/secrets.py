@@ -1,7 +1,7 @@
-"""Secrets in texts, judged by how many owners across the whole corpus hold the same value.
+"""Secrets in texts, judged by how many owners and repositories of the whole corpus hold the same value.
 
-A value that many owners carry is an example copied from documentation. A varied value that one or
-two owners carry looks like a live credential. Three kinds are always reported: assignments
+A value that many owners or many repositories carry is an example copied from documentation. A varied
+value that one or two owners carry in a few repositories looks like a live credential. Three kinds are always reported: assignments
 (``password = ...``), access keys and long hexadecimal strings. Other long mixed strings are only
 candidates; they are reported as ``token`` when their ownership makes them look live.
 """
@@ -73,17 +73,17 @@ def ownership(spans: DataFrame) -> DataFrame:
     return by_owner.groupBy("value").agg(F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners"))
 
 
-def _is_live(most_owners: int) -> Column:
-    return F.col("varied") & (F.col("owners") <= most_owners)
+def _is_live(most_owners: int, most_repositories: int) -> Column:
+    return F.col("varied") & (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
 
 
 def scan(
-    df: DataFrame, text: str, owner: str, repository: str, keep: list[str], most_owners: int = 2
+    df: DataFrame, text: str, owner: str, repository: str, keep: list[str], most_owners: int = 2, most_repositories: int = 5
 ) -> DataFrame:
     """The columns ``keep`` of every row with ``spans``: kind, start, end, value start and ``live``.
 
     Positions count code points, ends are exclusive. A value is live when it is varied and at most
-    ``most_owners`` owners hold it. Null and empty texts have no spans; a null owner or repository
+    ``most_owners`` owners hold it, in at most ``most_repositories`` repositories. Null and empty texts have no spans; a null owner or repository
     counts as one more of its kind. Each repeated row is reported, but adds no owner or repository.
     """
     names = [f"k{i}" for i in range(len(keep))]
@@ -99,7 +99,7 @@ def scan(
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct(
             "start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order"), "kind", "end",
-            "from", _is_live(most_owners).alias("live"), "owners", "repositories",
+            "from", _is_live(most_owners, most_repositories).alias("live"), "owners", "repositories",
         ))).alias("judged"))
     )
     spans = F.filter(F.coalesce("judged", F.array()), lambda s: (s["kind"] != CANDIDATE) | s["live"])
@@ -109,7 +109,7 @@ def scan(
 
 
 def redact(
-    df: DataFrame, id: str, text: str, owner: str, repository: str, most_owners: int = 2, mark: str = "[secret]"
+    df: DataFrame, id: str, text: str, owner: str, repository: str, most_owners: int = 2, most_repositories: int = 5, mark: str = "[secret]"
 ) -> DataFrame:
     """``df`` with the values of live secrets in ``text`` replaced by ``mark``; all rows and columns stay.
 
@@ -118,7 +118,7 @@ def redact(
     key = F.xxhash64(id, text)
     live = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: F.struct(s["from"], s["end"]))
     keyed = df.select(key.alias("key"), F.col(text).alias("text"), F.col(owner).alias("o"), F.col(repository).alias("r"))
-    found = scan(keyed, "text", "o", "r", ["key"], most_owners).select("key", live.alias("cuts"))
+    found = scan(keyed, "text", "o", "r", ["key"], most_owners, most_repositories).select("key", live.alias("cuts"))
     found = found.where(F.size("cuts") > 0).groupBy("key").agg(F.first("cuts").alias("cuts"))
     found = sized(stored(found, "live-secrets"))
     columns = df.columns
