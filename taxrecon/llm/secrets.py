@@ -128,11 +128,13 @@ def redact(
         for batch in batches:
             new = batch.column(place).to_pylist()
             for i, cuts in enumerate(batch.column(len(columns)).to_pylist()):
-                end = None
-                for c in reversed(cuts or []):
-                    if end is None or c["end"] <= end:
-                        new[i] = new[i][: c["from"]] + mark + new[i][c["end"] :]
-                        end = c["from"]
+                whole: list[tuple[int, int]] = []  # overlapping secrets go as one
+                for start, end in sorted((c["from"], c["end"]) for c in cuts or []):
+                    if whole and start < whole[-1][1]:
+                        start, end = whole[-1][0], max(end, whole.pop()[1])
+                    whole.append((start, end))
+                for start, end in reversed(whole):
+                    new[i] = new[i][:start] + mark + new[i][end:]
             old = batch.columns[: len(columns)]
             old[place] = pa.array(new, old[place].type)
             yield pa.RecordBatch.from_arrays(old, names=columns)

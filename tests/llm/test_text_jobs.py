@@ -72,12 +72,13 @@ def test_secret_search_goes_on_behind_a_short_value():
 def test_secrets_by_ownership(spark):
     shared = [(i, f"password={KEY[::-1]}", f"s{i}") for i in range(10, 15)]
     copied = [(i, f"password={KEY[5:] + KEY[:5]}", "a") for i in range(20, 40)]  # one owner, many repositories
-    df = documents(spark, [*ODD, (9, f"token: {KEY} end", "a"), *shared, *copied])
+    df = documents(spark, [*ODD, (9, f"token: {KEY} end", "a"), (8, f"api_key={KEY[:24]}Zk3QpL8v.", "a"), *shared, *copied])
     live = {r.doc_id: [s.live for s in r.spans] for r in secrets.scan(df, "text", "source", "doc_id", ["doc_id"]).collect()}
     assert live[9] == [True, True] and live[10] == live[20] == [False, False] and live[1] == live[5] == []
     clean = secrets.redact(df, "doc_id", "text", "source", "doc_id")
     after = {r.doc_id: r.text for r in clean.collect()}
     assert clean.columns == df.columns and clean.count() == df.count()
+    assert after[8] == "api_key=[secret]"
     assert after[9] == "token: [secret] end" and after[10] == shared[0][1] and after[1] is None
 
 
