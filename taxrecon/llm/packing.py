@@ -9,8 +9,6 @@ inside each task over groups of documents: no token crosses the network, and mem
 from __future__ import annotations
 
 import os
-import re
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,15 +16,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxrecon.llm.frames import slices, texts
+from taxrecon.llm.frames import slices
 
 END_ID = 2
-# Composing an accent with a capital and then lowering it may differ from lowering it first.
-_CAPITAL_AND_MARK = re.compile("[A-Z][" + "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.combining(c)) + "]")
 
 
 class WordEncoder:
@@ -41,27 +38,40 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.most_words = most_words
 
     def _encode(self, batch: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def encode(self, batch: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        words = [t.encode().lower().split() for t in batch]
-        new = {w for ws in words for w in ws} - self.known.keys()
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text; null has none."""
+        column = pc.fill_null(column, "")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(column))
+        places = words.flatten().dictionary_encode()
+        own = places.dictionary.to_pylist()
+        new = [w for w in own if w not in self.known]
         if len(self.known) + len(new) > self.most_words:
             self.known.clear()
-            new = {w for ws in words for w in ws}
-        self.known.update(zip(new, self._encode([w.decode() for w in new])))
-        ids = [b"".join(map(self.known.__getitem__, ws)) for ws in words]
-        # A special token's name may hold capitals that lowering would turn into another name.
-        marked = [i for i, t in enumerate(batch) if "<|" in t or not t.isascii() and _CAPITAL_AND_MARK.search(t)]
-        for i, whole in zip(marked, self._encode([batch[i] for i in marked])):
-            ids[i] = whole
-        return ids
+            new = own
+        self.known.update(zip(new, self._encode(new)))
+        ids = [self.known[w] for w in own]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = sizes.cumsum() - sizes
+        place = places.indices.to_numpy()
+        ends = sizes[place].cumsum()
+        at = np.repeat(starts[place] - ends + sizes[place], sizes[place]) + np.arange(ends[-1] if len(ends) else 0)
+        raw = np.frombuffer(b"".join(ids), "<u4")[at].tobytes()
+        cuts = (np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()] * 4).tolist()
+        found = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+        # A special token's name may hold capitals that lowering would turn into another name, and
+        # composing an accent with a capital and then lowering it may differ from lowering it first.
+        whole = pc.or_(pc.match_substring(column, "<|"), pc.match_substring_regex(column, r"[A-Z]\pM"))
+        marked = np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist()
+        for i, text in zip(marked, self._encode([column[i].as_py() for i in marked])):
+            found[i] = text
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -152,7 +162,7 @@ def pack(
         for batch in slices(batches, "text"):
             kind = batch.schema.field("id").type
             whole = []
-            for key, raw in zip(batch.column("id").to_pylist(), encoder(tokenizer, cached_words).encode(texts(batch, "text"))):
+            for key, raw in zip(batch.column("id").to_pylist(), encoder(tokenizer, cached_words).encode(batch.column("text"))):
                 ids = np.frombuffer(raw + end, "<u4")
                 piece = Piece(key, ids, 0, len(ids))
                 while len(piece.ids) >= length:

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxrecon.llm import language, minhash, neighbours, packing, pieces, quality, secrets, shards, vectors, warc
+from taxrecon.llm import (
+    language, minhash, neighbours, packing, pieces, quality, secrets, shards, token_files, vectors, warc,
+)
 from taxrecon.llm.frames import fold, read
 
 SHARD_BYTES = 64 << 20
@@ -88,3 +90,11 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classes of equal documents and groups of near-duplicate ones."""
     return minhash.near_duplicates(read(spark, base_dir, "documents"), "doc_id", "text")
+
+
+def tokenised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token ids, as read back from the token files written of all documents."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = token_files.write_tokens(read(spark, base_dir, "documents"), "doc_id", "text", tokenizer)
+    found = token_files.read_tokens(spark, path)
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
