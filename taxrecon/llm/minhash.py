@@ -27,13 +27,14 @@ SIMILAR = 0.8
 BANDS, ROWS = 14, 3  # a pair at similarity 0.8 misses every band once in 20,000 times
 SAMPLES = BANDS * ROWS
 WINDOW = 4
-BLOCK = 200  # texts of a large bucket that are compared with as many others in one step
+BLOCK, BLOCK_WORDS = 2000, 1_000_000  # what of a large bucket is compared with as much in one step
 _WORD = re.compile(r"\w+")
 _CELLS, _PARTS = 1 << 18, 16
 # A shingle's frequency counts from this share of documents: what a few copies have in common keeps
 # nearly its full weight, and boilerplate that much of the corpus carries loses most of it.
 _PRIOR = 0.1
 _DRAWS = 1 << 16
+_BAND_SCHEMA = "id long, band int, key long, next long, words long"
 
 
 class WordHashes(dict):
@@ -146,13 +147,15 @@ def _signatures(weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches, "text"):
-            digests, samples = [], []
+            digests, samples, sizes = [], [], []
             for text in texts(batch, "text"):
                 words = hashes.of(text)
+                sizes.append(len(words))
                 digests.append(blake2b(words.tobytes() if len(words) else text.encode(), digest_size=16).digest())
                 samples.append(sample(*weighted(words, weights.value)).tobytes() if len(words) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(digests), pa.array(samples, pa.binary())], names=["id", "digest", "samples"]
+                [batch.column("id"), pa.array(digests), pa.array(samples, pa.binary()), pa.array(sizes, pa.int64())],
+                names=["id", "digest", "samples", "words"],
             )
 
     return run
@@ -173,8 +176,9 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             after = [(band * ROWS + ROWS + i) % SAMPLES for i in range(2)]
             orders.append((samples[:, after[0]] << np.uint64(32) | samples[:, after[1]]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([batch.column("id")] * BANDS), pa.array(numbers), pa.array(np.concatenate(keys)), pa.array(np.concatenate(orders))],
-            names=["id", "band", "key", "next"],
+            [pa.concat_arrays([batch.column("id")] * BANDS), pa.array(numbers), pa.array(np.concatenate(keys)),
+             pa.array(np.concatenate(orders)), pa.concat_arrays([batch.column("words")] * BANDS)],
+            names=["id", "band", "key", "next", "words"],
         )
 
 
@@ -262,96 +266,137 @@ def _verify(pairs: DataFrame, documents: DataFrame, weights, least: float) -> Da
 
 
 def _tile_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a tile's texts from different components that agree in enough samples.
+    """Places of a tile's texts that lie in different components and agree in enough samples.
 
     A pair that shares several bands is found in the first of them only.
     """
-    ids, far, component = (tile[c].to_numpy() for c in ("id", "far", "component"))
+    far, component = (tile[c].to_numpy() for c in ("far", "component"))
     samples = np.frombuffer(b"".join(tile["samples"].to_pylist()), np.uint32).reshape(-1, SAMPLES)
-    rows, columns = (np.flatnonzero(~far), np.flatnonzero(far)) if far.any() else (np.arange(len(ids)),) * 2
-    agreed = (samples[rows][:, None] == samples[columns][None]).sum(axis=2)
-    open_ = (agreed * 2 >= SAMPLES) & (component[rows][:, None] != component[columns][None])
-    x, y = np.nonzero(open_ if far.any() else np.triu(open_))
-    x, y = rows[x], columns[y]
-    shared = (samples[x] == samples[y]).reshape(-1, BANDS, ROWS).all(axis=2)
-    first = shared.argmax(axis=1) == tile["band"][0].as_py()
-    x, y = ids[x[first]], ids[y[first]]
-    return np.minimum(x, y), np.maximum(x, y)
-
-
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of each tile, from rows sorted by tile."""
+    one_side = tile["one_side"][0].as_py()
+    rows, columns = (np.arange(len(far)),) * 2 if one_side else (np.flatnonzero(~far), np.flatnonzero(far))
+    band, found = tile["band"][0].as_py(), [np.zeros((2, 0), np.int64)]
+    for part in range(0, len(rows), 64):
+        own = rows[part : part + 64]
+        agreed = np.zeros((len(own), len(columns)), np.uint8)
+        for sample in range(SAMPLES):
+            agreed += samples[own, sample][:, None] == samples[columns, sample]
+        # Half of the samples is five standard deviations below 0.8.
+        x, y = np.nonzero((agreed * 2 >= SAMPLES) & (component[own][:, None] != component[columns]))
+        x, y = own[x], columns[y]
+        if one_side:
+            x, y = x[x < y], y[x < y]
+        for some in range(0, len(x), 100_000):
+            a, b = x[some : some + 100_000], y[some : some + 100_000]
+            shared = (samples[a] == samples[b]).reshape(-1, BANDS, ROWS).all(axis=2)
+            first = shared.argmax(axis=1) == band
+            found.append(np.stack([a[first], b[first]]))
+    x, y = np.concatenate(found, axis=1)
+    return x, y
+
+
+def _each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile, from rows sorted by tile."""
     held: list[pa.RecordBatch] = []
-
-    def found(tiles: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
-        tile, a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for start, end in zip([0, *ends[:-1]], ends):
-            pairs = _tile_pairs(tiles.slice(start, end - start))
-            for column, more in zip((a, b), pairs):
-                column.append(more)
-            tile.append(np.full(len(pairs[0]), tiles["tile"][start].as_py()))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (tile, a, b)], names=["tile", "a", "b"])
-
     for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        tile = rows["tile"].to_numpy()
-        ends = np.flatnonzero(tile[1:] != tile[:-1]) + 1
-        if len(ends):
-            yield found(rows, ends)
-            rows = rows.slice(ends[-1])
-        held = rows.to_batches()
+        tile = batch.column("tile").to_numpy()
+        starts = [0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist(), len(tile)]
+        for start, end in zip(starts, starts[1:]):
+            if held and held[0].column("tile")[0].as_py() != tile[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
     if held:
-        rows = pa.Table.from_batches(held)
-        yield found(rows, np.array([len(rows)]))
+        yield pa.Table.from_batches(held)
+
+
+def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each tile that may have a link there."""
+    for tile in _each_tile(batches):
+        yield from tile.take(pa.array(np.unique(np.concatenate(_tile_pairs(tile))))).to_batches()
+
+
+def _joining_links(weights, least: float):
+    """The links of each tile that join two of its components, from rows with their texts."""
+
+    def links(tile: pa.Table, hashes: WordHashes) -> Iterator[tuple[int, int]]:
+        x, y = _tile_pairs(tile)
+        ids, component = tile["id"].to_numpy(), tile["component"].to_numpy().copy()
+        sets = [weighted(hashes.of(t), weights.value) for t in tile["text"].to_pylist()]
+        sizes = np.array([len(s) for s, _ in sets])
+        starts, totals = sizes.cumsum() - sizes, np.array([float(w.sum()) for _, w in sets])
+        known, place = np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True)
+        weight, own = np.concatenate([w for _, w in sets]), np.zeros(len(known))
+        order = np.argsort(x, kind="stable")
+        x, y = x[order], y[order]
+        for part in np.split(np.arange(len(x)), np.flatnonzero(x[1:] != x[:-1]) + 1):
+            part = part[component[y[part]] != component[x[part[:1]]]]
+            if not len(part):
+                continue
+            a, others = x[part[0]], y[part]
+            mine = slice(starts[a], starts[a] + sizes[a])
+            own[place[mine]] = weight[mine]
+            ends = sizes[others].cumsum()
+            at = np.repeat(starts[others] - ends + sizes[others], sizes[others]) + np.arange(ends[-1])
+            common = np.add.reduceat(np.minimum(own[place[at]], weight[at]), ends - sizes[others])
+            own[place[mine]] = 0
+            for b in others[common >= least * (totals[a] + totals[others] - common)]:
+                if component[a] != component[b]:
+                    component[component == component[b]] = component[a]
+                    yield min(ids[a], ids[b]), max(ids[a], ids[b])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for tile in _each_tile(batches):
+            a, b = zip(*found) if (found := list(links(tile, hashes))) else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return run
 
-def _open_pairs(signatures: DataFrame, groups: DataFrame) -> DataFrame:
-    """All likely pairs (tile, a, b) of texts that share a bucket but not a component.
 
-    A bucket's texts are dealt into blocks, and each two blocks form a tile, so that many tasks
-    share the work of a large bucket. Buckets that lie within one component have nothing to add.
+def _tiles(signatures: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts that share a bucket, but not a component, with one that they may be similar to; by tile.
+
+    Texts of one component need no comparison. So the largest component of a bucket only meets the
+    bucket's other texts, which also meet each other. Either side is dealt into blocks, and each two
+    blocks form a tile, so that many tasks share the work of a large bucket.
     """
-    members = signatures.mapInArrow(_band_rows, "id long, band int, key long, next long").drop("next")
-    members = members.join(sized(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    buckets = members.groupBy("key").agg(F.count("id").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    buckets = stored(buckets.where("n > 2 AND low < high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-buckets")
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    dealt = members.join(sized(buckets), "key").withColumn("block", block).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    members = signatures.mapInArrow(_band_rows, _BAND_SCHEMA).drop("next").join(sized(groups), "id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "id")), "band-members")
+    sizes = members.groupBy("key", "component").agg(F.count("id").alias("n"), F.sum("words").alias("words"))
+    blocks = lambda part: F.ceil(F.greatest(part("n") / BLOCK, part("words") / BLOCK_WORDS)).cast("long")
+    buckets = sizes.groupBy("key").agg(
+        F.max(F.struct("n", "component", "words")).alias("main"), F.sum("n").alias("n"), F.sum("words").alias("words"),
+        F.count(F.lit(1)).alias("components"),
+    ).where("n > 2 AND components > 1")
+    buckets = stored(buckets.select(
+        "key", F.col("main.component").alias("main"), blocks(lambda c: F.col(f"main.{c}")).alias("main_blocks"),
+        blocks(lambda c: F.col(c) - F.col(f"main.{c}")).alias("other_blocks"),
+    ), "open-buckets")
+    is_main = F.col("component") == F.col("main")
+    own = F.pmod(F.xxhash64("id"), F.when(is_main, F.col("main_blocks")).otherwise(F.col("other_blocks")))
+    count_up = lambda n: F.sequence(F.lit(0).cast("long"), F.greatest(F.col(n), F.lit(1)) - 1)
+    meeting = lambda kind, i, j, far: F.struct(
+        F.xxhash64("key", F.lit(kind), i, j).alias("tile"), far.alias("far"), (F.lit(kind == "others") & (i == j)).alias("one_side")
     )
-    tile = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    dealt = dealt.select(tile, "band", "id", "component", (F.col("block") > F.col("other")).alias("far"))
-    return dealt.join(signatures, "id").repartition("tile").sortWithinPartitions("tile").mapInArrow(
-        _across, "tile long, a long, b long"
+    meets = F.when(
+        is_main, F.transform(count_up("other_blocks"), lambda i: meeting("main", i, F.col("own"), F.lit(True)))
+    ).otherwise(F.concat(
+        F.transform(count_up("main_blocks"), lambda j: meeting("main", F.col("own"), j, F.lit(False))),
+        F.transform(count_up("other_blocks"), lambda j: meeting("others", F.least("own", j), F.greatest("own", j), F.col("own") > j)),
+    ))
+    dealt = members.join(sized(buckets), "key").withColumn("own", own).select("id", "band", "component", F.explode(meets).alias("t"))
+    rows = dealt.select("t.*", "band", "id", "component").join(signatures.select("id", "samples"), "id")
+    columns = ["tile", "far", "one_side", "band", "id", "component", "samples"]
+    return rows.select(columns).repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        _with_partner, "tile long, far boolean, one_side boolean, band int, id long, component long, samples binary"
     )
 
 
-def _tile_links(weights, least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, tile = WordHashes(), None
-        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in slices(batches, "text"):
-            keep = []
-            for at, a, b, text in zip(*(batch.column(c).to_pylist() for c in ("tile", "a", "b", "text"))):
-                if at != tile:
-                    tile, known = at, {}
-                if b is None:
-                    known[a] = weighted(hashes.of(text), weights.value)
-                keep.append(b is not None and similarity(known[a], known[b]) >= least)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
-def _verify_tiles(pairs: DataFrame, rows: DataFrame, weights, least: float) -> DataFrame:
-    """The pairs whose whole texts are similar enough; each text goes once to each of its tiles."""
-    ends = stored(pairs.select("tile", F.explode(F.array("a", "b")).alias("id")).distinct(), "open-ids")
-    documents = rows.join(sized(ends.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"])
-    sent = ends.join(documents, "id").select("tile", F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
-    both = sent.unionByName(pairs.withColumn("text", F.lit(None).cast("string")))
-    return both.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first()).mapInArrow(
-        _tile_links(weights, least), "a long, b long"
-    )
+def _verify_tiles(tiles: DataFrame, rows: DataFrame, weights, least: float) -> DataFrame:
+    """The links between whole texts that join two components; each text goes once to each of its tiles."""
+    documents = rows.join(sized(stored(tiles.select("id").distinct(), "open-ids")), "id", "left_semi").dropDuplicates(["id"])
+    sent = tiles.join(documents, "id").select(*tiles.columns, "text")
+    return sent.repartition("tile").sortWithinPartitions("tile").mapInArrow(_joining_links(weights, least), "a long, b long")
 
 
 def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -> DataFrame:
@@ -366,19 +411,19 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
     In a bucket of many texts each is first compared with those next to it when sorted by further
     samples and with the first one. Every text has its likeliest partner verified, then the pairs
     that could still join two components. That links most copies. Last, all remaining pairs of a
-    bucket are compared, but for those that lie in one component by then.
+    bucket are compared, but for those that lie in one component by then. Only texts that are pairwise
+    somewhat alike, but not similar, still cost time with the square of their number.
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     session = df.sparkSession
     weights = session.sparkContext.broadcast(shingle_weights(rows, "text"))
-    signed = stored(rows.mapInArrow(_signatures(weights), "id long, digest binary, samples binary"), "signatures")
+    signed = stored(rows.mapInArrow(_signatures(weights), "id long, digest binary, samples binary, words long"), "signatures")
     classes = stored(
-        signed.where("id IS NOT NULL").groupBy("digest").agg(F.min(F.struct("id", "samples")).alias("first"))
+        signed.where("id IS NOT NULL").groupBy("digest").agg(F.min(F.struct("id", "samples", "words")).alias("first"))
         .select("digest", "first.*"), "classes",
     )
-    signatures = classes.where("samples IS NOT NULL").select("id", "samples")
-    bands = signatures.mapInArrow(_band_rows, "id long, band int, key long, next long")
-    pairs = _pairs(bands)
+    signatures = classes.where("samples IS NOT NULL").select("id", "samples", "words")
+    pairs = _pairs(signatures.mapInArrow(_band_rows, _BAND_SCHEMA).select("id", "key", "next"))
     side = lambda end: signatures.select(F.col("id").alias(end), F.col("samples").alias(f"of_{end}"))
     likely = stored(
         pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely, "a long, b long, share double"), "candidates"
@@ -397,7 +442,7 @@ def near_duplicates(df: DataFrame, id: str, text: str, least: float = SIMILAR) -
     )
     trees = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
     groups = components(trees.unionByName(_verify(open_pairs, documents, weights, least)))
-    rest = stored(_open_pairs(signatures, groups), "open-pairs")
+    rest = stored(_tiles(signatures, groups), "open-texts")
     if not rest.isEmpty():
         trees = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = components(trees.unionByName(_verify_tiles(rest, rows, weights, least)))
