@@ -35,12 +35,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+def sized(df: DataFrame, most_rows: int = 1_000_000, weight: Column | None = None) -> DataFrame:
     """``df``, a few narrow columns, marked for broadcast if it has at most ``most_rows`` rows.
 
-    A larger one is joined by a shuffle instead. Pass a stored frame, since its rows are counted.
+    A row counts for ``weight`` rows, if given. A larger frame is joined by a shuffle instead. Pass a
+    stored frame, since its rows are counted.
     """
-    return F.broadcast(df) if df.count() <= most_rows else df
+    rows = df.count() if weight is None else df.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(df) if rows <= most_rows else df
 
 
 def fold(id_column: str, folds: int) -> Column:

@@ -190,7 +190,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
 
     def rows(a: np.ndarray, b: np.ndarray, split: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array([split] * len(a))], names=["a", "b", "split"])
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), split))], names=["a", "b", "split"])
 
     ids, keys, first = np.zeros(0, np.int64), np.zeros(0, np.int64), None
     for batch in batches:

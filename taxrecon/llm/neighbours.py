@@ -9,6 +9,7 @@ rows are found, and the visits widen until they would have met the wanted share
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -20,6 +21,7 @@ from taxrecon.llm.frames import stored
 from taxrecon.llm.vectors import bounded_sample, matrix, usable
 
 PART_ROWS = 4096
+_LEAST_LEAF = 16
 _FOUND = [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("leaf", pa.int32())]
 _FOUND_SCHEMA = "query_id long, vec_id long, score double, leaf int"
 
@@ -71,14 +73,15 @@ class Tree:
         near = np.partition(square, k, axis=1)[:, k] + (queries**2).sum(axis=1)
         return np.sqrt(np.maximum(near, 0)) * (1 + 1e-6) + 1e-6
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, best bin first."""
+    def visit(self, query: np.ndarray, most: int, rows: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves for a query, best bin first; more until they hold ``least`` rows."""
         queue, found = [(0.0, 0, self.root)], []
-        pushed = 0
-        while queue and len(found) < most:
+        pushed = held = 0
+        while queue and (len(found) < most or held < least):
             node = heappop(queue)[2]
             if isinstance(node, int):
                 found.append(node)
+                held += (rows or {}).get(node, 0)
                 continue
             for distance, child in zip(((node[0] - query) ** 2).sum(axis=1), node[1]):
                 pushed += 1
@@ -142,20 +145,29 @@ def search(
     """The ``k`` nearest rows of every row where ``is_query`` holds: query_id, rank, vec_id, score.
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id. ``id`` is a
-    whole number. Vectors that are null, zero, not finite or not of the usual length take no part.
-    The tree comes from about ``most_sampled`` rows with ``leaf_sample`` of them to a leaf, and
+    whole number. Vectors that are null, zero or not finite take no part, and a query only meets
+    vectors of its own length. The tree comes from about ``most_sampled`` rows with at most ``leaf_sample`` of them to a leaf,
+    fewer in large tables, and
     about ``calibration`` queries set the number of visits that finds the share ``recall``. With
     k rows or fewer, all are returned. Large leaves are searched in parts. Repeated ids count as
     rows of their own but never meet a query of the same id. Other columns play no part.
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("is_query"))
     rows = rows.where(usable("vector") & F.col("id").isNotNull())
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
+    sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy("n").collect()
+    if not sizes:
         return df.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == usual["n"])
+    found = []
+    for n, count in sizes:  # leaves of similar size, however large the table
+        own_leaf = min(leaf_sample, max(_LEAST_LEAF, PART_ROWS * most_sampled // count))
+        found.append(_search_alike(rows.where(F.size("vector") == n), k, recall, most_sampled, own_leaf, calibration))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search_alike(rows: DataFrame, k: int, recall: float, most_sampled: int, leaf_sample: int, calibration: int) -> DataFrame:
+    """``search`` among vectors of one length."""
     tree = Tree(bounded_sample(rows, "id", "vector", most_sampled), leaf_sample)
-    shared = df.sparkSession.sparkContext.broadcast(tree)
+    shared = rows.sparkSession.sparkContext.broadcast(tree)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,12 +181,13 @@ def search(
     visits = tree.leaves
     if known.num_rows:
         visits = visits_needed(index, tree, known["id"].to_numpy(), matrix(known["vector"]), k, recall)
-    parts = {r["leaf"]: -(-r["count"] // PART_ROWS) for r in index.groupBy("leaf").count().collect()}
+    held = dict(index.groupBy("leaf").count().collect())
+    parts = {leaf: -(-count // PART_ROWS) for leaf, count in held.items()}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             queries = matrix(batch.column("vector"))
-            visited = [shared.value.visit(q, visits) for q in queries]
+            visited = [shared.value.visit(q, visits, held, k + 1) for q in queries]
             blocks = [slice(i, i + 256) for i in range(0, len(queries), 256)]
             reach = np.concatenate([shared.value.reach(queries[b], k, visited[b]) for b in blocks])
             wanted = [

@@ -9,8 +9,10 @@ candidates; they are reported as ``token`` when their ownership makes them look
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,8 +39,10 @@ def find(text: str) -> list[tuple[str, int, int, int]]:
     found = [("assign", *m.span(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         found += [(kind, *m.span(), m.start()) for m in pattern.finditer(text)]
+    found.sort(key=lambda x: x[1])
+    starts, ends = [x[1] for x in found], [0, *accumulate((x[2] for x in found), max)]
     for m in _LONG.finditer(text):
-        if _varied(m[0]) and not any(s < m.end() and m.start() < e for _, s, e, _ in found):
+        if ends[bisect_left(starts, m.end())] <= m.start() and _varied(m[0]):  # overlaps no match
             found.append((CANDIDATE, *m.span(), m.start()))
     order = (*KINDS, CANDIDATE).index
     return sorted(found, key=lambda x: (x[1], order(x[0])))
@@ -108,36 +112,37 @@ def scan(
     )
 
 
+def _without(text: str, cuts: list[dict[str, int]], mark: str) -> str:
+    """``text`` with the given ranges replaced; overlapping ones go as one."""
+    parts, at = [], 0
+    for start, end in sorted((c["from"], c["end"]) for c in cuts):
+        if start >= at or not parts:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
 def redact(
     df: DataFrame, id: str, text: str, owner: str, repository: str, most_owners: int = 2, most_repositories: int = 5, mark: str = "[secret]"
 ) -> DataFrame:
     """``df`` with the values of live secrets in ``text`` replaced by ``mark``; all rows and columns stay.
 
-    Rows are matched by a hash of id and text, so null and repeated ids do no harm.
+    Rows are matched by a hash of id and text, so null and repeated ids do no harm. Only texts with
+    live secrets leave the JVM.
     """
     key = F.xxhash64(id, text)
     live = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: F.struct(s["from"], s["end"]))
     keyed = df.select(key.alias("key"), F.col(text).alias("text"), F.col(owner).alias("o"), F.col(repository).alias("r"))
     found = scan(keyed, "text", "o", "r", ["key"], most_owners, most_repositories).select("key", live.alias("cuts"))
     found = found.where(F.size("cuts") > 0).groupBy("key").agg(F.first("cuts").alias("cuts"))
-    found = sized(stored(found, "live-secrets"))
-    columns = df.columns
-    place = columns.index(text)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = batch.column(place).to_pylist()
-            for i, cuts in enumerate(batch.column(len(columns)).to_pylist()):
-                whole: list[tuple[int, int]] = []  # overlapping secrets go as one
-                for start, end in sorted((c["from"], c["end"]) for c in cuts or []):
-                    if whole and start < whole[-1][1]:
-                        start, end = whole[-1][0], max(end, whole.pop()[1])
-                    whole.append((start, end))
-                for start, end in reversed(whole):
-                    new[i] = new[i][:start] + mark + new[i][end:]
-            old = batch.columns[: len(columns)]
-            old[place] = pa.array(new, old[place].type)
-            yield pa.RecordBatch.from_arrays(old, names=columns)
-
-    rows = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)], key.alias("key"))
-    return rows.join(found, "key", "left").drop("key").mapInArrow(cut, df.schema)
+    found = sized(stored(found, "live-secrets"), weight=F.size("cuts"))
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        pairs = zip(texts, cuts)
+        return pa.array([_without(t.as_py(), c.as_py(), mark) if c.is_valid else None for t, c in pairs], pa.string())
+
+    rows = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns)], key.alias("key"))
+    rows, place = rows.join(found, "key", "left"), f"c{df.columns.index(text)}"
+    new = F.coalesce(cut(F.when(F.col("cuts").isNotNull(), F.col(place)), "cuts"), place)
+    return rows.select(*[(new if f"c{i}" == place else F.col(f"c{i}")).alias(c) for i, c in enumerate(df.columns)])

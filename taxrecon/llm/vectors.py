@@ -10,6 +10,7 @@ only rows and columns that can still reach the threshold are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -115,16 +116,26 @@ def link(df: DataFrame, id: str, vector: str, label: str, least: float = 0.98, m
 
     Two rows are linked when their labels are equal and the cosine of their vectors is ``least``
     or more. Equal vectors are compared once and counted as often as they occur. Rows without a
-    label, and vectors that are null, zero, not finite or not of the usual length, have no links.
+    label, and vectors that are null, zero or not finite, have no links. Vectors of different
+    lengths are never linked.
     The principal directions come from about ``most_sampled`` vectors; the result does not depend
     on them. Other columns of ``df`` play no part.
     """
     rows = df.select(F.col(id).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     good = rows.where(usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull())
-    usual = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
+    sizes = [r[0] for r in good.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
+    if not sizes:
         return df.select(id, F.lit(0).cast("long").alias("n_links"), F.col(id).alias("component_id"), F.lit(True).alias("kept"))
-    good = good.where(F.size("vector") == usual["n"])
+    known = reduce(DataFrame.unionByName, [_link_alike(good.where(F.size("vector") == n), least, most_sampled) for n in sizes])
+    component = F.coalesce("component", "id")
+    return rows.join(known, ["label", "vector"], "left").select(
+        F.col("id").alias(id), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
+    )
+
+
+def _link_alike(good: DataFrame, least: float, most_sampled: int) -> DataFrame:
+    """The number of links and the component of each label and vector, for vectors of one length."""
     distinct = stored(
         good.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
     )
@@ -167,12 +178,7 @@ def link(df: DataFrame, id: str, vector: str, label: str, least: float = 0.98, m
     )
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = distinct.join(links, "id", "left").join(groups, "id", "left").select(
+    return distinct.join(links, "id", "left").join(groups, "id", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.coalesce("component", "id").alias("component"),
     )
-    component = F.coalesce("component", "id")
-    return rows.join(known, ["label", "vector"], "left").select(
-        F.col("id").alias(id), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
-    )

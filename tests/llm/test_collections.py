@@ -92,6 +92,15 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(9000, 9005))
 
 
+def test_vectors_of_two_lengths(spark):
+    rows = [(i, [1.0, i * 1e-3, *[0.0] * (i % 2)], 1, "x") for i in range(12)]
+    df = spark.createDataFrame(rows, VECTORS)
+    links = {r.vec_id: (r.n_links, r.component_id) for r in vectors.link(df, "vec_id", "embedding", "label").collect()}
+    assert links == {i: (5, i % 2) for i in range(12)}
+    near = neighbours.search(df, "vec_id", "embedding", df.vec_id < 2, k=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in near] == [(0, 2), (0, 4), (1, 3), (1, 5)]
+
+
 def test_neighbours_recall(spark):
     rows = clustered(3000).astype(float)
     df = vector_rows(spark, rows.astype(np.float32)).where("label is not null")

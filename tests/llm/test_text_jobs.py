@@ -1,9 +1,11 @@
 """Text jobs on small made-up texts: languages, quality, secrets, pieces, packing and shards."""
 
 import os
+from time import process_time
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from taxrecon.llm import language, packing, pieces, quality, secrets, shards
@@ -69,6 +71,17 @@ def test_secret_search_goes_on_behind_a_short_value():
     assert [x[:3] for x in secrets.find(f"é {KEY}")] == [("hex", 2, 34)]
 
 
+def test_many_secrets_in_a_long_text_take_little_time():
+    random = np.random.default_rng(5)
+    texts = [" ".join(map("{:08x}-{:08x}-{:08x}".format, *random.integers(1 << 32, size=(3, n)))) for n in (300, 40_000)]
+    plain = [(m.start(), m.end()) for m in secrets._LONG.finditer(texts[0]) if secrets._varied(m[0])]
+    assert [x[1:3] for x in secrets.find(texts[0])] == plain
+    start = process_time()
+    found = secrets.find(texts[1])
+    text = secrets._without(texts[1], [{"from": s, "end": e} for _, _, e, s in found], "*")
+    assert process_time() - start < 5 and len(found) > 39_000 and len(text) < 100_000
+
+
 def test_secrets_by_ownership(spark):
     shared = [(i, f"password={KEY[::-1]}", f"s{i}") for i in range(10, 15)]
     copied = [(i, f"password={KEY[5:] + KEY[:5]}", "a") for i in range(20, 40)]  # one owner, many repositories
@@ -82,6 +95,20 @@ def test_secrets_by_ownership(spark):
     assert after[9] == "token: [secret] end" and after[10] == shared[0][1] and after[1] is None
 
 
+def test_dropout_equals_a_plain_agenda_with_the_same_draws(tokenizers):
+    coder = pieces.PieceCoder(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    random = np.random.default_rng(12)
+    parts = ["a", "information", " ", "  ", "é", "日", "\n", "the ", "▁", "\U0001F600", "x" * 70, "ing ", "\0"]
+    texts = ["".join(random.choice(parts[: 12 + i % 2], random.integers(50))) for i in range(150)] + ["", None]
+    seeds, gaps = np.arange(len(texts), dtype=np.uint64), pieces._gaps(0.2)
+    got = coder.encode_all(pa.array(texts), seeds, 0.2)
+    for text, seed, ids, raw in zip(texts, seeds, got.to_pylist(), coder.decode_all(got).to_pylist()):
+        chunks = pieces._CHUNK.findall(f" {text}") if text else []
+        states = pieces._states(np.repeat(seed, len(chunks)), np.arange(len(chunks))).tolist()
+        plain = [coder.segment(c, int(gaps[s >> 48]), s, gaps)[0] for c, s in zip(chunks, states)]
+        assert np.frombuffer(b"".join(plain), "<i4").tolist() == ids and raw == (text or "").encode()
+
+
 def test_pieces_decode_and_match_the_library_without_dropout(spark, tokenizers):
     from sentencepiece import SentencePieceProcessor
 
