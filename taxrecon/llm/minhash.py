@@ -384,8 +384,12 @@ def _tiles(signatures: DataFrame, groups: DataFrame) -> DataFrame:
         F.transform(count_up("main_blocks"), lambda j: meeting("main", F.col("own"), j, F.lit(False))),
         F.transform(count_up("other_blocks"), lambda j: meeting("others", F.least("own", j), F.greatest("own", j), F.col("own") > j)),
     ))
-    dealt = members.join(sized(buckets), "key").withColumn("own", own).select("id", "band", "component", F.explode(meets).alias("t"))
-    rows = dealt.select("t.*", "band", "id", "component").join(signatures.select("id", "samples"), "id")
+    dealt = members.join(sized(buckets), "key").withColumn("own", own).select(
+        "id", "component", F.transform(meets, lambda t: t.withField("band", F.col("band"))).alias("tiles")
+    )
+    # A text's tiles in all its buckets, so that its samples are looked up once.
+    dealt = dealt.groupBy("id").agg(F.first("component").alias("component"), F.flatten(F.collect_list("tiles")).alias("tiles"))
+    rows = dealt.join(signatures.select("id", "samples"), "id").select("id", "component", "samples", F.inline("tiles"))
     columns = ["tile", "far", "one_side", "band", "id", "component", "samples"]
     return rows.select(columns).repartition("tile").sortWithinPartitions("tile").mapInArrow(
         _with_partner, "tile long, far boolean, one_side boolean, band int, id long, component long, samples binary"
@@ -394,8 +398,10 @@ def _tiles(signatures: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _verify_tiles(tiles: DataFrame, rows: DataFrame, weights, least: float) -> DataFrame:
     """The links between whole texts that join two components; each text goes once to each of its tiles."""
-    documents = rows.join(sized(stored(tiles.select("id").distinct(), "open-ids")), "id", "left_semi").dropDuplicates(["id"])
-    sent = tiles.join(documents, "id").select(*tiles.columns, "text")
+    places = F.collect_list(F.struct("tile", "far", "one_side", "band")).alias("tiles")
+    texts = stored(tiles.groupBy("id").agg(F.first("component").alias("component"), F.first("samples").alias("samples"), places), "open-ids")
+    sent = rows.join(sized(texts, weight=F.size("tiles")), "id").dropDuplicates(["id"])
+    sent = sent.select("id", "component", "samples", "text", F.inline("tiles"))
     return sent.repartition("tile").sortWithinPartitions("tile").mapInArrow(_joining_links(weights, least), "a long, b long")
 
 
