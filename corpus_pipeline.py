@@ -38,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts the documents' tokens into sequences of 4096."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, "doc_id", "text", tokenizer, with_ids=True, cached_words=500_000)
+    return packing.pack(docs, "doc_id", "text", tokenizer, with_ids=True, cached_words=100_000)
 
 
 STAGES = [
