@@ -7,7 +7,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from taxrecon.sources import documents, ingest, workbooks
+from taxrecon.sources import documents, ingest, intake, workbooks
 from taxrecon.sources.schemas import LEDGER_ACCOUNTS
 from taxrecon.sources.tables import SchemaMismatch, read_table
 
@@ -151,6 +151,32 @@ def test_workbook_without_a_required_column_fails(spark, scratch):
         workbooks.read_ledger_exports(spark, scratch).collect()
 
 
+def test_damaged_exports_are_refused_and_the_others_loaded(spark, scratch):
+    # Made-up journal and ledger lines under the package's own field names.
+    header = ["$Amount", "$Key", "$Date", "$LedgerName", " $Led_Group", "$Party_LedName"]
+    line = [-5.25, 11, 45383, "Freight", "Direct Expenses", None]
+    save = lambda rows, *parts: _save(_inline_xlsx(rows), scratch, "journals", *parts)
+    save([header, line, line], "C1", "FY2024-25", "a.xlsx")
+    save([header, [4, *line[1:]]], "C1", "FY2024-25", "b.xlsx")
+    save([header, line], "C2", "FY2024-25", "a.xlsx")
+    save([["$amount", *header[1:]], line], "C2", "FY2024-25", "b.xlsx")
+    save([header], "C3", "FY2024-25", "a.xlsx")
+    whole = _inline_xlsx([header, line])
+    _save(whole[: len(whole) // 2], scratch, "journals", "C4", "FY2024-25", "a.xlsx")
+    report, loaded = intake.take_in(spark, f"{scratch}/journals", intake.JOURNAL, f"{scratch}/lines")
+    needed = sorted(workbooks.JOURNAL_HEADERS[c] for c in intake.JOURNAL.needed)
+    assert [tuple(r) for r in report.orderBy("entity").collect()] == [
+        ("C1/FY2024-25", True, [], 3), ("C2/FY2024-25", False, ["$Amount"], 0), ("C3/FY2024-25", True, [], 0),
+        ("C4/FY2024-25", False, needed, 0),
+    ]
+    assert sorted(str(r["amount"]) for r in loaded.collect()) == ["-5.25", "-5.25", "4.00"]
+    assert {(r["voucher_key"], str(r["txn_date"]), r["line_no"]) for r in loaded.collect()} == {(11, "2024-04-01", None)}
+
+    _save(_inline_xlsx([["$PARTYGSTIN ", "$name", "$IncomeTaxNumber"], [None, "Acme", "AAACA1111A"]]), scratch, "masters", "C1", "FY2024-25", "l.xlsx")
+    report, loaded = intake.take_in(spark, f"{scratch}/masters", intake.LEDGER, f"{scratch}/ledgers")
+    assert report.first()["accepted"] and (loaded.first()["ledger_name"], loaded.first()["income_tax_number"]) == ("Acme", "AAACA1111A")
+
+
 def test_document_keeps_vertical_merges_tabs_and_breaks():
     w = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
 
