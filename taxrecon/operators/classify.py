@@ -99,6 +99,15 @@ def cache_in_use(daybook: DataFrame, section_labels: DataFrame) -> DataFrame:
     )
 
 
+def in_use_first(daybook: DataFrame, section_labels: DataFrame) -> DataFrame:
+    """The cache as people read it: marked by use in these books, ledgers in use first."""
+    used = cache_in_use(daybook, section_labels).where("in_use").select("ledger_norm").distinct()
+    key = F.coalesce(F.col("ledger_norm"), normalize_ledger("ledger"))
+    rows = section_labels.withColumn("__key", key).join(used.select(F.col("ledger_norm").alias("__key"), F.lit("Yes").alias("__used")), "__key", "left")
+    rows = rows.withColumn("in_use", F.coalesce("__used", F.lit("No")))
+    return rows.select(section_labels.columns).orderBy(F.desc("in_use"), "seq")
+
+
 def classification_coverage(daybook: DataFrame, section_labels: DataFrame) -> DataFrame:
     """One row: keys of this run, keys in the cache, and run keys still to classify."""
     run = expense_ledger_uses(daybook).select("ledger_norm").distinct().withColumn("__run", F.lit(True))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from taxrecon.operators import classify as cl
 from taxrecon.operators.scan import checkpoint_dir
 from taxrecon.plans.inputs import Books
+from taxrecon.plans.labelling import with_kept_labels
 from taxrecon.plans.run import TaxRun
 from taxrecon.sinks.reports import publish
-from taxrecon.sinks.versioned import current_version, read_current, store
+from taxrecon.sinks.versioned import current_version, store
 from taxrecon.sources import ingest
 from taxrecon.sources.tables import ROW_TAG, table_path
 
@@ -45,11 +46,12 @@ def run_all(
     base_dir: str,
     out_dir: str | None = None,
     classifier: cl.Classifier | None = None,
+    seconds_per_call: float = 0,
 ) -> dict[str, str]:
     """Run every stage over the inputs in ``base_dir`` and publish all reports under ``out_dir``.
 
     With a ``classifier`` the uncached expense ledgers are classified afresh; without one the
-    stored classifier replies are used. Labels obtained by earlier runs into the same ``out_dir``
+    stored classifier replies are used. Calls keep ``seconds_per_call`` apart. Labels obtained by earlier runs into the same ``out_dir``
     are kept, so no ledger is sent to the classifier again. Returns the folder of each published
     table.
     """
@@ -61,11 +63,10 @@ def run_all(
     lines = store(loaded["lines"], f"{out}/line_table", partition_by=("entity",)).withColumn(ROW_TAG, F.col("src_pos"))
 
     # Classify: new labels are written before the section map uses them.
-    earlier = read_current(spark, f"{out}/section_cache", books.labels.schema)
-    labels = books.labels.unionByName(earlier.join(books.labels, "ledger", "left_anti"))
+    labels = with_kept_labels(books.labels, out)
     if classifier is not None:
         replies = cl.classify_batches(
-            cl.request_batches(cl.unclassified_ledgers(lines, labels)), classifier
+            cl.request_batches(cl.unclassified_ledgers(lines, labels)), classifier, seconds_per_call=seconds_per_call
         )
         replies = store(replies, f"{out}/classifier_replies")
     else:
