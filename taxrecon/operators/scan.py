@@ -12,7 +12,7 @@ result in two levels:
    into the totals of all earlier buckets of the group (the offsets), which are joined back.
 
 The bounds are computed once on the driver (at most ``40 * n`` sampled rows) and the bucket is a
-pure function of the row, found by binary search over the bounds. Every evaluation of the plan,
+pure function of the row, found by binary search in a constant array of the bounds. Every evaluation of the plan,
 including a recomputation after a lost executor, therefore puts each row in the same bucket; no
 intermediate result has to be materialised for the two branches to agree.
 
@@ -23,8 +23,7 @@ bounds only make the slices even.
 
 from __future__ import annotations
 
-import datetime
-import decimal
+import json
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
@@ -112,44 +111,25 @@ def _sample(narrow: DataFrame, n: int, seed: int) -> list[tuple]:
     return bounds
 
 
-def _sql_literal(v) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return f"{v}L"
-    if isinstance(v, float):
-        return f"{v!r}D"
-    if isinstance(v, decimal.Decimal):
-        return f"{v}BD"
-    if isinstance(v, datetime.datetime):
-        return f"TIMESTAMP_NTZ'{v.isoformat(sep=' ')}'"
-    if isinstance(v, datetime.date):
-        return f"DATE'{v.isoformat()}'"
-    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
 _KEY = "__scan_key"
 
 
 def bucket_of(key_type: str, fields: list[str], bounds: list[tuple]) -> Column:
-    """Index of the range the row's ordering tuple (column ``__scan_key``, a struct) falls in:
-    binary search over the sorted bounds, each bound a typed struct literal. Struct comparison
-    orders NULL fields first, as the bounds were sorted."""
-    literals = []
-    for bound in bounds:
-        parts = ", ".join(f"'{f}', {_sql_literal(v)}" for f, v in zip(fields, bound))
-        literals.append(f"CAST(named_struct({parts}) AS {key_type})")
-
-    def search(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN `{_KEY}` < {literals[mid]} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
-
-    return F.expr(f"CAST({search(0, len(bounds))} AS INT)")
+    """How many of the sorted bounds the row's ordering tuple (struct ``__scan_key``) has reached.
+
+    The bounds are one constant array, searched in halving steps, so neither the plan nor the
+    generated code grows with their number. Struct comparison orders NULL fields first, as the bounds
+    were sorted.
+    """
+    if not bounds:
+        return F.lit(0)
+    rows = json.dumps([dict(zip(fields, bound)) for bound in bounds], default=str)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    table = F.from_json(F.lit(rows), f"array<{key_type}>")
+    # Past the last bound ``get`` gives NULL, which counts as not reached.
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= F.col(_KEY), at + step).otherwise(at)
+    )
 
 
 def prefix_scan(

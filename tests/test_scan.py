@@ -1,11 +1,14 @@
 """The range-split prefix scan against a brute-force running total, with a hot key."""
 
+import datetime
 import random
+from bisect import bisect_right
+from decimal import Decimal
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from taxrecon.operators.scan import prefix_scan, sequence_number
+from taxrecon.operators.scan import bucket_of, prefix_scan, sequence_number
 
 
 def brute(rows, exclusive):
@@ -65,3 +68,23 @@ def test_nullable_keys(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, o int, v int")
     assert prefix_scan(df, ["k"], ["o"], sums={"s": F.col("v")}).count() == 0
+
+
+def test_rows_find_their_range_among_thousands_of_bounds(spark):
+    rnd = random.Random(3)
+    names = [None, "", "it's \\ \"odd\"\n", "é", "plain"]
+    rows = list({
+        (rnd.choice(names), rnd.choice([None, datetime.date(2024, 1, rnd.randint(1, 31))]),
+         datetime.datetime(2024, 5, 1, 10, 0, rnd.randint(0, 59), rnd.randint(0, 999_999)),
+         Decimal(rnd.randint(-999, 999)) / 100, rnd.random())
+        for _ in range(6000)
+    })
+    ascending = lambda row: [(v is not None, v) for v in row]
+    bounds = sorted(rows[:3000], key=ascending)
+    fields = ["f0", "f1", "f2", "f3", "f4"]
+    df = spark.createDataFrame(rows, "f0 string, f1 date, f2 timestamp_ntz, f3 decimal(18,2), f4 double")
+    keyed = df.select("*", F.struct(*fields).alias("__scan_key"))
+    found = keyed.select("*", bucket_of(keyed.schema["__scan_key"].dataType.simpleString(), fields, bounds).alias("b"))
+    keys = [ascending(b) for b in bounds]
+    for row in found.collect():
+        assert row["b"] == bisect_right(keys, ascending(row[:5])), row
