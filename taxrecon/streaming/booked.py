@@ -2,8 +2,8 @@
 
 Late vouchers change months that were already reported, and a voucher's lines may arrive in
 different files, so totals cannot simply be appended. The stream keeps the lines it has seen, cut
-into ranges of voucher numbers. These are given in entry order, so the vouchers of one delivery lie
-in few ranges. Each micro-batch
+into ranges of each company's voucher numbers. These are given in entry order, so the vouchers of one
+delivery lie in few ranges, and a delivery of one company touches nothing of another. Each micro-batch
 
 1. adds its lines to those of the ranges it touches, and writes these ranges anew;
 2. works out the booked tax of the same ranges and writes it, summed by month and vendor; and
@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from taxrecon.sinks.versioned import read_current, read_version, write_version
 from taxrecon.sources.schemas import DAYBOOK_LINES, MONEY
 from taxrecon.streaming.ingest import line_stream
 
-VOUCHERS_PER_RANGE = 1_000_000
+VOUCHERS_PER_RANGE = 100_000
 
 # The journal columns that decide how a voucher books tax.
 LINES = T.StructType(
@@ -47,7 +47,7 @@ TOTALS = T.StructType(
         T.StructField("postings", T.LongType()),
     ]
 )
-RANGES = T.StructType([T.StructField("voucher_range", T.LongType()), T.StructField("folder", T.StringType())])
+RANGES = T.StructType([T.StructField("voucher_range", T.StringType()), T.StructField("folder", T.StringType())])
 PARTIAL_TOTALS = T.StructType([*TOTALS.fields, *reversed(RANGES.fields)])
 
 
@@ -62,6 +62,15 @@ class BookedStreamPaths:
         return f"{self.store}/ranges"
 
 
+def voucher_range(vouchers_per_range: int) -> Column:
+    """Name of the range that holds a line's voucher: a hash of the company, then the range's number.
+
+    Names are safe in paths. Companies with equal hashes would only share their folders.
+    """
+    number = F.floor(F.col("voucher_key") / vouchers_per_range).cast("long")
+    return F.concat_ws("_", F.hex(F.xxhash64("entity")), number.cast("string"))
+
+
 def _lines_of(spark: SparkSession, ranges: DataFrame) -> DataFrame:
     """The lines of the listed ranges; the driver handles one path per range."""
     folders = [f"{r['folder']}/lines/voucher_range={r['voucher_range']}" for r in ranges.collect()]
@@ -69,7 +78,7 @@ def _lines_of(spark: SparkSession, ranges: DataFrame) -> DataFrame:
 
 
 def _apply_batch(paths: BookedStreamPaths, vouchers_per_range: int):
-    in_range = F.floor(F.col("voucher_key") / vouchers_per_range).cast("long")
+    in_range = voucher_range(vouchers_per_range)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

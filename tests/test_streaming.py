@@ -46,15 +46,20 @@ def test_stream_booked_matches_batch(spark, data_dir, scratch):
     assert rows(sb.current_totals(spark, paths), cols) == rows(booked_by_month(booked_tax_postings(raw)), cols)
 
 
-def journal(spark, *lines):
+def journal(spark, *lines, entity="E"):
     """Made-up journal lines: (voucher, line, ledger, group, amount)."""
-    values = [("E", v, n, datetime.date(2024, 5, 3), ledger, group, Decimal(amount)) for v, n, ledger, group, amount in lines]
+    values = [(entity, v, n, datetime.date(2024, 5, 3), ledger, group, Decimal(amount)) for v, n, ledger, group, amount in lines]
     known = spark.createDataFrame(values, "entity string, voucher_key long, line_no int, txn_date date, ledger string, "
                                           "ledger_group string, amount decimal(18,2)")
     return known.select([F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name)
                          for f in DAYBOOK_LINES])
 
 
+def folders_by_number(spark, paths):
+    found = sb.read_current(spark, paths.ranges, sb.RANGES).collect()
+    return {int(r["voucher_range"].split("_")[1]): r["folder"] for r in found}
+
+
 def test_booked_batch_rewrites_only_its_own_ranges_and_survives_a_stop(spark, scratch, monkeypatch):
     paths = sb.BookedStreamPaths("unused", scratch, "unused")
     apply = sb._apply_batch(paths, 100)
@@ -74,5 +79,26 @@ def test_booked_batch_rewrites_only_its_own_ranges_and_survives_a_stop(spark, sc
     for _ in range(2):  # a batch repeated after its commit changes nothing
         apply(late, 1)
         assert totals() == [("Acme", Decimal("50.00"), 1), ("Bolt", Decimal("9.00"), 1)]
-    folders = {r["voucher_range"]: r["folder"] for r in sb.read_current(spark, paths.ranges, sb.RANGES).collect()}
+    folders = folders_by_number(spark, paths)
     assert "/00000000-" in folders[0] and "/00000001-" in folders[2]
+
+
+def test_booked_batch_of_one_company_leaves_others_alone(spark, scratch):
+    paths = sb.BookedStreamPaths("unused", scratch, "unused")
+    apply = sb._apply_batch(paths, 100)
+    voucher = [(1, 1, "Rent", "Indirect Expenses", -500), (1, 2, "Acme", "Sundry Creditors", 450),
+               (1, 3, "TDS 194I", "Duties & Taxes", 50)]
+    names = ["A/b = c", "Zed"]  # both companies use the same voucher numbers
+    apply(journal(spark, *voucher, entity=names[0]).union(journal(spark, *voucher, entity=names[1])), 0)
+    before = {r["voucher_range"]: r["folder"] for r in sb.read_current(spark, paths.ranges, sb.RANGES).collect()}
+
+    second = [(2, n, *rest) for _, n, *rest in voucher]
+    apply(journal(spark, *second, entity=names[1]), 1)
+    after = {r["voucher_range"]: r["folder"] for r in sb.read_current(spark, paths.ranges, sb.RANGES).collect()}
+    assert len(before) == len(after) == 2
+    assert sum(before[name] == after[name] for name in before) == 1
+    written = spark.read.parquet(next(f for f in after.values() if "/00000001-" in f) + "/lines")
+    assert {r["entity"] for r in written.select("entity").distinct().collect()} == {names[1]}
+    assert rows(sb.current_totals(spark, paths), ["entity", "booked", "postings"]) == [
+        (names[0], Decimal("50.00"), 1), (names[1], Decimal("100.00"), 2)
+    ]
