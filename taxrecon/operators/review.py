@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxrecon.config import NO_SECTION, PAN_NOT_FOUND
-from taxrecon.functions import MONEY, fy_quarter, reco_key
+from taxrecon.functions import MONEY, compact_key, fy_quarter, reco_key, resolve_pan
 from taxrecon.operators.lines import is_expense_group, is_tax_line
 
 
@@ -123,3 +123,35 @@ def restated_liability(earlier: DataFrame, later: DataFrame, before: datetime.da
         F.sum("previous").alias("previous"), F.sum("current").alias("current")
     )
     return sums.withColumn("change", F.col("current") - F.col("previous")).filter(F.col("change") != 0)
+
+
+def suggest_tax_ids(missing: DataFrame, daybook: DataFrame, filed: DataFrame, pan_map: DataFrame) -> DataFrame:
+    """Tax ids that vendors without one may have, with the number of rows that name each.
+
+    ``missing`` lists the vendors. Evidence are the GST ids beside the vendor's name in the company's
+    journal, its filed returns, and the ledger masters of other companies. Ids that contradict each
+    other get a row each; a vendor without any evidence gets one row with a null ``pan``.
+    """
+    keys = ["entity", "name_key"]
+    counts = ["in_journal", "in_returns", "in_other_books"]
+    vendors = missing.select("entity", compact_key("vendor").alias("name_key")).distinct()
+
+    def evidence(rows: DataFrame, name: str, pan: Column, source: str) -> DataFrame:
+        named = rows.select("entity", compact_key(name).alias("name_key"), reco_key(pan).alias("pan"))
+        known = named.filter(~F.col("pan").isin("", PAN_NOT_FOUND.upper()))
+        return known.groupBy(*keys, "pan").agg(F.count(F.lit(1)).alias(source)).join(vendors, keys, "left_semi")
+
+    journal = evidence(daybook, "ledger", resolve_pan(F.lit(None).cast("string"), "ledger_gstin"), "in_journal")
+    returns = evidence(filed, "vendor", F.col("pan"), "in_returns")
+    # Companies are counted per name and id first, so that vendors never meet every other company.
+    masters = pan_map.filter(F.col("pan") != PAN_NOT_FOUND).select(*keys, reco_key("pan").alias("pan"))
+    everywhere = masters.groupBy("name_key", "pan").agg(F.count(F.lit(1)).alias("n"))
+    own = masters.withColumnRenamed("pan", "own_pan")
+    others = vendors.join(own, keys, "left").join(everywhere, "name_key").select(
+        *keys, "pan", (F.col("n") - F.when(F.col("own_pan") == F.col("pan"), 1).otherwise(0)).alias("in_other_books")
+    ).filter(F.col("in_other_books") > 0)
+    found = (
+        journal.unionByName(returns, allowMissingColumns=True).unionByName(others, allowMissingColumns=True)
+        .groupBy(*keys, "pan").agg(*[F.sum(c).alias(c) for c in counts])
+    )
+    return vendors.join(found, keys, "left").select(*keys, "pan", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts])

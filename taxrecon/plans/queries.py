@@ -6,6 +6,8 @@ Each function takes a SparkSession and the directory that holds the input tables
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,15 @@ from taxrecon.operators import booked as bk
 from taxrecon.operators import classify as cl
 from taxrecon.operators import filing as fl
 from taxrecon.operators import reconcile as rc
+from taxrecon.operators import returns as rt
 from taxrecon.operators import review as rv
 from taxrecon.operators import rules as ru
 from taxrecon.operators.lines import creditor_lines as _creditor_lines
 from taxrecon.operators.lines import voucher_profile as _voucher_profile
+from taxrecon.operators.scan import checkpoint_dir, stored
 from taxrecon.plans.inputs import Books
 from taxrecon.plans.run import TaxRun
+from taxrecon.sinks.returns import write_returns
 from taxrecon.sources import ingest
 from taxrecon.sources.tables import ROW_TAG, table_path
 
@@ -362,3 +367,19 @@ def return_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where filed returns disagree with the tax due, and what to correct in them."""
     r = _run(spark, base_dir)
     return rv.return_corrections(r.taxed, r.filing["filed"])
+
+
+def suggest_missing_tax_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax ids that vendors without one may have, with the evidence for each.
+
+    The list of these vendors is written to the shared folder in their order.
+    """
+    r = _run(spark, base_dir)
+    return rv.suggest_tax_ids(stored(r.missing_pan.orderBy("entity", "vendor"), "missing-pan"), r.books.daybook, r.filing["filed"], r.pan_map)
+
+
+def quarterly_return_draft(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deductions for the next returns; the returns are also written as documents to the shared folder."""
+    drafts = stored(rt.draft_returns(_run(spark, base_dir).taxed), "return-drafts")
+    write_returns(drafts, f"{checkpoint_dir(spark)}/returns-{uuid.uuid4().hex}").agg(F.sum("rows")).collect()
+    return drafts

@@ -187,7 +187,7 @@ class TaxRun:
             "section_map": cl.map_ledger_sections(self.daybook, self.books.labels),
             "expenses": self.expense_report,
             "unassigned_expense_lines": ex.unassigned_expense_lines(self.expenses),
-            "missing_pan_vendors": ex.missing_pan_vendors(self.expenses),
+            "missing_pan_vendors": ex.missing_pan_vendors(self.expenses).orderBy("entity", "vendor"),
             "multi_creditor_vouchers": self.multi_creditor,
             "booked_tax_postings": self.postings,
             "not_considered_vouchers": self.not_considered,
