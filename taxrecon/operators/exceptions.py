@@ -1,5 +1,5 @@
-"""Exception reports for review: lines without a vendor, vendors without a tax id, and vouchers
-with several creditor lines."""
+"""Exception reports for review: lines without a vendor, vendors without a tax id, vouchers with
+several creditor lines, and vouchers that would distort the tax figures."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxrecon.config import EXPENSE_GROUPS, PAN_NOT_FOUND
-from taxrecon.functions import fold_key, month_of
+from taxrecon.functions import compact_key, fold_key, month_of
 from taxrecon.operators.lines import is_creditor_line
 
 
@@ -61,3 +61,32 @@ def late_entry_vouchers(daybook: DataFrame) -> DataFrame:
     return per_voucher.withColumn("months_late", late).filter(F.col("months_late") >= 1).select(
         "entity", "voucher_key", "month", "entered_month", "months_late", "lines", "expense_amount"
     )
+
+
+def voucher_problems(daybook: DataFrame, ledger_accounts: DataFrame, company_years: DataFrame) -> DataFrame:
+    """One row per voucher and reason why it would distort the tax figures, with the lines at fault.
+
+    Lines equal in every column of ``daybook`` count once. An unbalanced voucher and one of an
+    unknown company are at fault with all their lines.
+    """
+    names = ledger_accounts.select("entity", compact_key("ledger_name").alias("__name")).distinct()
+    years = company_years.groupBy("entity").agg(F.min("fy_start").alias("__from"), F.max("fy_end").alias("__to"))
+    lines = (
+        daybook.distinct()
+        .select("entity", "voucher_key", "txn_date", "ledger", "amount", "dr_cr", compact_key("ledger").alias("__name"))
+        .join(names.withColumn("__known", F.lit(True)), ["entity", "__name"], "left")
+        .join(years.withColumn("__company", F.lit(True)), "entity", "left")
+    )
+    side = fold_key("dr_cr")
+    at_fault = {
+        "wrong side": ((side == "dr") & (F.col("amount") > 0)) | ((side == "cr") & (F.col("amount") < 0)),
+        "unknown company": F.col("__company").isNull(),
+        "outside year": (F.col("txn_date") < F.col("__from")) | (F.col("txn_date") > F.col("__to")),
+        "no ledger": F.col("ledger").isNull(),
+        "unknown ledger": F.col("ledger").isNotNull() & F.col("__known").isNull(),
+    }
+    counts = [F.struct(F.lit(name).alias("problem"), F.count_if(fault).alias("lines")) for name, fault in at_fault.items()]
+    unbalanced = F.when(F.coalesce(F.sum("amount"), F.lit(0)) != 0, F.count(F.lit(1))).otherwise(0)
+    counts.append(F.struct(F.lit("unbalanced").alias("problem"), unbalanced.alias("lines")))
+    found = lines.groupBy("entity", "voucher_key").agg(F.array(*counts).alias("found"))
+    return found.select("entity", "voucher_key", F.inline("found")).filter(F.col("lines") > 0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxrecon.config import NO_SECTION, PAN_NOT_FOUND
-from taxrecon.functions import MONEY, compact_key, fy_quarter, reco_key, resolve_pan
+from taxrecon.functions import MONEY, compact_key, fy_quarter, month_of, parse_payment_date, reco_key, resolve_pan
 from taxrecon.operators.lines import is_expense_group, is_tax_line
 
 
@@ -155,3 +155,66 @@ def suggest_tax_ids(missing: DataFrame, daybook: DataFrame, filed: DataFrame, pa
         .groupBy(*keys, "pan").agg(*[F.sum(c).alias(c) for c in counts])
     )
     return vendors.join(found, keys, "left").select(*keys, "pan", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts])
+
+
+def tax_booking_delays(calculated: DataFrame, booked: DataFrame) -> DataFrame:
+    """Tax due matched with tax booked, oldest first, so that tax booked late shows as a delay.
+
+    Both are monthly figures. A vendor's amounts due are laid end to end in month order, and so are
+    those booked; where two of them overlap, the overlap is matched. Credit notes settle tax, and
+    reversals reopen it. What is left over on one side has no month on the other. Windows run over a
+    vendor's months, not over its lines.
+    """
+    vendor = reco_key("vendor").alias("vendor")
+    zero = F.lit(0).cast(MONEY)
+    monthly = (
+        calculated.select("entity", vendor, "month", F.col("calculated").cast(MONEY).alias("c"), zero.alias("b"))
+        .unionByName(booked.select("entity", vendor, "month", zero.alias("c"), F.col("booked").alias("b")))
+        .groupBy("entity", "vendor", "month").agg(_money(F.sum("c")).alias("c"), _money(F.sum("b")).alias("b"))
+    )
+    sides = F.explode(F.array(
+        F.struct(F.lit("due").alias("side"), (F.greatest("c", zero) + F.greatest(-F.col("b"), zero)).alias("amount")),
+        F.struct(F.lit("paid").alias("side"), (F.greatest("b", zero) + F.greatest(-F.col("c"), zero)).alias("amount")),
+    ))
+    amounts = monthly.select("entity", "vendor", "month", sides.alias("s")).select("entity", "vendor", "month", "s.*")
+    laid = Window.partitionBy("entity", "vendor", "side").orderBy("month")
+    ends = amounts.filter(F.col("amount") > 0).withColumn("end", F.sum("amount").over(laid))
+
+    def ending(side: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.struct("month")))
+
+    # Between two neighbouring ends lies one stretch of a single month due and a single month booked.
+    cuts = ends.groupBy("entity", "vendor", "end").agg(ending("due").alias("due"), ending("paid").alias("paid"))
+    along = Window.partitionBy("entity", "vendor").orderBy("end")
+    onward = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return cuts.select(
+        "entity", "vendor",
+        F.first("due", ignorenulls=True).over(onward)["month"].alias("due_month"),
+        F.first("paid", ignorenulls=True).over(onward)["month"].alias("booked_month"),
+        (F.col("end") - F.coalesce(F.lag("end").over(along), zero)).cast(MONEY).alias("amount"),
+    ).withColumn("months_late", F.months_between("booked_month", "due_month").cast("int"))
+
+
+def challan_coverage(tax_lines: DataFrame, without_vendor: DataFrame, filed: DataFrame) -> DataFrame:
+    """Whether the deposits in the books cover the tax that filed returns claim as deposited.
+
+    Deposits are debits of tax ledgers in vouchers that name no vendor (``without_vendor``). Claims
+    without a challan number or a readable challan date stand apart, under a null month.
+    """
+    zero = F.lit(0).cast(MONEY)
+    vouchers = without_vendor.select("entity", "voucher_key").distinct()
+    deposits = tax_lines.filter(F.col("amount") < 0).join(vouchers, ["entity", "voucher_key"], "left_semi")
+    has_number = ~F.coalesce(reco_key("challan_no"), F.lit("")).isin("")
+    claimed_in = F.when(has_number, month_of(parse_payment_date(F.col("challan_date"))))
+    both = deposits.select("entity", "month", (-F.col("amount")).alias("deposited"), zero.alias("claimed")).unionByName(
+        filed.select("entity", claimed_in.alias("month"), zero.alias("deposited"), F.col("tds_deducted").alias("claimed"))
+    )
+    monthly = both.groupBy("entity", "month").agg(
+        _money(F.sum("deposited")).alias("deposited"), _money(F.sum("claimed")).alias("claimed")
+    )
+    dated = F.col("month").isNotNull()
+    so_far = Window.partitionBy("entity").orderBy("month")
+    balance = F.sum(F.when(dated, F.col("deposited") - F.col("claimed"))).over(so_far)
+    return monthly.withColumn("balance", F.when(dated, balance).cast(MONEY)).withColumn(
+        "covered", F.coalesce(F.col("balance") >= 0, F.lit(False))
+    )

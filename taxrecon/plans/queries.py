@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxrecon.operators import booked as bk
 from taxrecon.operators import classify as cl
+from taxrecon.operators import exceptions as ex
 from taxrecon.operators import filing as fl
 from taxrecon.operators import reconcile as rc
 from taxrecon.operators import returns as rt
@@ -383,3 +384,21 @@ def quarterly_return_draft(spark: SparkSession, base_dir: str) -> DataFrame:
     drafts = stored(rt.draft_returns(_run(spark, base_dir).taxed), "return-drafts")
     write_returns(drafts, f"{checkpoint_dir(spark)}/returns-{uuid.uuid4().hex}").agg(F.sum("rows")).collect()
     return drafts
+
+
+def tax_booking_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax due matched with tax booked across months, oldest first."""
+    r = _run(spark, base_dir)
+    return rv.tax_booking_delays(r.calculated_by_month, r.booked_by_month)
+
+
+def challan_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether tax deposits in the books cover what filed returns claim as deposited."""
+    r = _run(spark, base_dir)
+    return rv.challan_coverage(bk.tax_ledger_lines(r.daybook), r.not_considered, r.filing["filed"])
+
+
+def validate_books(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vouchers that would distort the tax figures, with the reason."""
+    b = _books(spark, base_dir)
+    return ex.voucher_problems(b.daybook.drop(ROW_TAG), b.ledger_accounts, b.company_years)
