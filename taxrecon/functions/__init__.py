@@ -24,6 +24,7 @@ from taxrecon.functions.text import (
     is_blank,
     normalize_ledger,
     reco_key,
+    row_digest,
     strip,
 )
 
@@ -32,6 +33,6 @@ __all__ = [
     "apply_sign", "banner_vendor", "compact_key", "contains_word", "fold_key", "fy_quarter",
     "is_banner", "is_blank", "month_label", "month_of", "normalize_ledger", "pan_type",
     "parse_amount", "parse_number", "parse_payment_date", "percent_of", "reco_key",
-    "resolve_pan", "round_away", "section_heading", "strip", "stripped_cells", "tax_on",
+    "resolve_pan", "round_away", "row_digest", "section_heading", "strip", "stripped_cells", "tax_on",
     "zero_money",
 ]

@@ -13,6 +13,7 @@ pipeline uses one of a few fixed keys, and they must not be mixed up:
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,3 +72,13 @@ def normalize_ledger(c: Column | str) -> Column:
 def contains_word(c: Column | str, word: str) -> Column:
     """True when ``word`` occurs not touching a letter, digit or underscore."""
     return _col(c).rlike(rf"(?<![\p{{L}}\p{{N}}_]){word}(?![\p{{L}}\p{{N}}_])")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that tell rows apart by all their values, so that copies are found without moving whole rows.
+
+    Equal rows always agree. That two different rows do is as good as impossible: two hashes, started
+    differently, would have to coincide. Hashes pass over NULLs, so which columns are NULL goes in as well.
+    """
+    values = [*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]]
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("a"), F.xxhash64(F.lit(2), *values).alias("b"))

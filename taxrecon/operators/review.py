@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxrecon.config import NO_SECTION, PAN_NOT_FOUND
-from taxrecon.functions import MONEY, compact_key, fy_quarter, month_of, parse_payment_date, reco_key, resolve_pan
+from taxrecon.functions import MONEY, compact_key, fy_quarter, month_of, parse_payment_date, reco_key, resolve_pan, row_digest
 from taxrecon.operators.lines import is_expense_group, is_tax_line
 
 
@@ -23,7 +23,11 @@ def repeated_exports(daybook: DataFrame) -> DataFrame:
     Lines equal in every column of ``daybook`` are copies; all but one of them are surplus.
     ``whole_voucher`` is false when only some of the voucher's lines repeat.
     """
-    distinct = daybook.groupBy(daybook.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    lines = daybook.select(
+        "entity", "voucher_key", "amount", is_expense_group().alias("__expense"), is_tax_line().alias("__tax"),
+        row_digest(daybook.columns).alias("__row"),
+    )
+    distinct = lines.groupBy(lines.columns).agg(F.count(F.lit(1)).alias("__copies"))
     surplus = F.col("__copies") - 1
     repeated = F.col("amount") * surplus
     return (
@@ -33,8 +37,8 @@ def repeated_exports(daybook: DataFrame) -> DataFrame:
             (F.min("__copies") == F.max("__copies")).alias("whole_voucher"),
             _money(-F.sum(F.when(F.col("amount") < 0, repeated))).alias("surplus_debit"),
             _money(F.sum(F.when(F.col("amount") > 0, repeated))).alias("surplus_credit"),
-            _money(-F.sum(F.when(is_expense_group(), repeated))).alias("surplus_expense"),
-            _money(F.sum(F.when(is_tax_line(), repeated))).alias("surplus_tax"),
+            _money(-F.sum(F.when(F.col("__expense"), repeated))).alias("surplus_expense"),
+            _money(F.sum(F.when(F.col("__tax"), repeated))).alias("surplus_tax"),
         )
         .filter(F.col("surplus_rows") > 0)
     )
