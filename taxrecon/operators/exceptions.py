@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxrecon.config import EXPENSE_GROUPS, PAN_NOT_FOUND
-from taxrecon.functions import compact_key, fold_key, month_of
+from taxrecon.functions import compact_key, fold_key, month_of, row_digest
 from taxrecon.operators.lines import is_creditor_line
 
 
@@ -72,21 +72,27 @@ def voucher_problems(daybook: DataFrame, ledger_accounts: DataFrame, company_yea
     names = ledger_accounts.select("entity", compact_key("ledger_name").alias("__name")).distinct()
     years = company_years.groupBy("entity").agg(F.min("fy_start").alias("__from"), F.max("fy_end").alias("__to"))
     lines = (
-        daybook.distinct()
-        .select("entity", "voucher_key", "txn_date", "ledger", "amount", "dr_cr", compact_key("ledger").alias("__name"))
+        daybook.select(
+            "entity", "voucher_key", "txn_date", "amount", fold_key("dr_cr").alias("__side"),
+            compact_key("ledger").alias("__name"), F.col("ledger").isNotNull().alias("__named"),
+            row_digest(daybook.columns).alias("__row"),
+        )
         .join(names.withColumn("__known", F.lit(True)), ["entity", "__name"], "left")
         .join(years.withColumn("__company", F.lit(True)), "entity", "left")
     )
-    side = fold_key("dr_cr")
+    side = F.col("__side")
     at_fault = {
         "wrong side": ((side == "dr") & (F.col("amount") > 0)) | ((side == "cr") & (F.col("amount") < 0)),
         "unknown company": F.col("__company").isNull(),
         "outside year": (F.col("txn_date") < F.col("__from")) | (F.col("txn_date") > F.col("__to")),
-        "no ledger": F.col("ledger").isNull(),
-        "unknown ledger": F.col("ledger").isNotNull() & F.col("__known").isNull(),
+        "no ledger": ~F.col("__named"),
+        "unknown ledger": F.col("__named") & F.col("__known").isNull(),
     }
-    counts = [F.struct(F.lit(name).alias("problem"), F.count_if(fault).alias("lines")) for name, fault in at_fault.items()]
+    # One exchange by voucher serves both the removal of copies and the counts.
+    faults = lines.select("entity", "voucher_key", "amount", "__row", *[fault.alias(name) for name, fault in at_fault.items()])
+    once = faults.repartition("entity", "voucher_key").distinct()
+    counts = [F.struct(F.lit(name).alias("problem"), F.count_if(F.col(name)).alias("lines")) for name in at_fault]
     unbalanced = F.when(F.coalesce(F.sum("amount"), F.lit(0)) != 0, F.count(F.lit(1))).otherwise(0)
     counts.append(F.struct(F.lit("unbalanced").alias("problem"), unbalanced.alias("lines")))
-    found = lines.groupBy("entity", "voucher_key").agg(F.array(*counts).alias("found"))
+    found = once.groupBy("entity", "voucher_key").agg(F.array(*counts).alias("found"))
     return found.select("entity", "voucher_key", F.inline("found")).filter(F.col("lines") > 0)

@@ -60,3 +60,19 @@ def test_faulty_vouchers_are_listed_with_their_reason(spark):
     assert found(exceptions.voucher_problems(lines, masters, years)) == sorted([
         ("E", 2, "unbalanced", 2), ("E", 3, "wrong side", 1), ("E", 4, "no ledger", 1), ("E", 4, "unknown ledger", 1),
         ("E", 5, "outside year", 1), ("Other", 6, "unknown company", 2), ("Other", 6, "unknown ledger", 2)], key=str)
+
+
+def test_copies_are_found_without_moving_whole_lines(spark):
+    # Made-up lines: the second differs from the first only in which column is NULL.
+    line = {"voucher_key": 1, "line_no": 1, "ledger": "Rent", "ledger_group": "Indirect Expenses", "amount": -50,
+            "txn_date": APRIL, "master_id": 1, "alter_id": 1, "ledger_master_id": 1}
+    lines = daybook(spark, [{**line, "party": "x"}, {**line, "narration": "x"}, {**line, "narration": "x"}]).drop("row_tag")
+    repeated = review.repeated_exports(lines)
+    assert found(repeated.drop("entity")) == [(1, 1, False, D(50), D(0), D(50), D(0))]
+    masters, years = frame(spark, schemas.LEDGER_ACCOUNTS, []), frame(spark, schemas.COMPANY_YEARS, [])
+    problems = exceptions.voucher_problems(lines, masters, years)
+    assert {r["lines"] for r in problems.collect()} == {2}
+    for report in (repeated, problems):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        moved = [step for step in plan.splitlines() if "hashpartitioning" in step]
+        assert moved and not any("narration" in step for step in moved)
