@@ -194,3 +194,20 @@ def test_document_keeps_vertical_merges_tabs_and_breaks():
         z.writestr("word/document.xml", f'<w:document xmlns:w="{w}"><w:body>{body}</w:body></w:document>')
     assert [b[4] for b in documents.document_blocks(buf.getvalue())] == [
         ["Acme", "Acme", "1\t2"], ["Acme", "Acme", "3\n4"], ["", "b", "5"]]
+
+
+def test_headings_are_read_without_the_rest_of_a_sheet():
+    rows = [["n", "text"], *([i, None if i % 3 else f"row {i}"] for i in range(20_000))]
+    content = _inline_xlsx(rows)
+    assert list(workbooks.sheet_rows(content, last_row=1)) == [("Sheet1", 1, ["n", "text"])]
+    read = list(workbooks.sheet_rows(content))
+    assert [(r, [c and str(c) for c in cells]) for _, r, cells in read] == [
+        (i, [None if c is None else str(c) for c in row]) for i, row in enumerate(rows, start=1)]
+
+
+def test_companies_are_told_from_paths_once_per_sheet(spark, scratch):
+    head = ["$Name", "$IncomeTaxNumber", "$PartyGSTIN"]
+    _save(_inline_xlsx([head, *([f"L{i}", None, None] for i in range(50))]), scratch, "in", "C1", "FY2024-25", "l.xlsx")
+    report, loaded = intake.take_in(spark, os.path.join(scratch, "in"), intake.LEDGER, os.path.join(scratch, "out"))
+    assert [tuple(r) for r in report.collect()] == [("C1/FY2024-25", True, [], 50)]
+    assert loaded.where("entity = 'C1/FY2024-25'").count() == 50
