@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxrecon.operators import classify as cl
+from taxrecon.operators import filing as fl
 from taxrecon.operators.scan import checkpoint_dir
+from taxrecon.operators.withholding import EXPENSE_REPORT_COLUMNS
 from taxrecon.plans.inputs import Books
 from taxrecon.plans.labelling import with_kept_labels
 from taxrecon.plans.run import TaxRun
@@ -23,18 +25,29 @@ from taxrecon.sinks.versioned import current_version, store
 from taxrecon.sources import ingest
 from taxrecon.sources.tables import ROW_TAG, table_path
 
+TAXED_COLUMNS = (*EXPENSE_REPORT_COLUMNS, "vendor_source")
+
 
 def materialize_stages(run: TaxRun, root: str) -> TaxRun:
-    """Write the stages several reports read (taxed expense lines, booked postings, filed rows)
-    under ``root`` and make the run read back what it wrote, so each is computed once and a lost
-    executor repeats only the report being written. Every call writes new versions."""
-    taxed = store(run.expenses, f"{root}/expense_lines_taxed", partition_by=("entity",))
+    """Write the stages several reports read (taxed expense lines, booked postings, filed rows, and
+    both reconciliations) under ``root`` and make the run read back what it wrote, so each is computed
+    once and a lost executor repeats only the report being written. Every call writes new versions.
+
+    Expense lines keep the columns that reports use. They aren't partitioned by company here, as this
+    would move them all once more; the published table is."""
+    taxed = store(run.expenses.select(*TAXED_COLUMNS), f"{root}/expense_lines_taxed")
     run.use("taxed", taxed).use("expenses", taxed)
     run.use("postings", store(run.postings, f"{root}/booked_postings"))
-    filing = dict(run.filing)
-    for part in ("tables", "filed", "rejected"):
-        filing[part] = store(filing[part], f"{root}/filing_{part}")
-    return run.use("filing", filing)
+    blocks = run.books.filing_blocks
+    runs = store(fl.filing_section_runs(blocks, run.ranges), f"{root}/filing_runs")
+    tables = store(fl.filing_tables(runs), f"{root}/filing_tables")
+    banners = fl.filing_vendor_banners(runs, tables, run.ranges, blocks)
+    candidates = store(fl.filing_rows(banners), f"{root}/filing_rows")
+    filing = {"runs": runs, "tables": tables, "banners": banners}
+    filing |= {"filed": fl.extract_filing(candidates), "rejected": fl.rejected_filing_rows(tables, candidates)}
+    run.use("filing", filing)
+    run.use("books_reco", store(run.books_reco, f"{root}/books_reconciliation"))
+    return run.use("final_reco", store(run.final_reco, f"{root}/final_reconciliation"))
 
 
 def _work_dir(spark: SparkSession, out_dir: str | None, what: str) -> str:

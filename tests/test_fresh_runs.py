@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from books import frame
 from taxrecon.operators.filing import read_filings
 from taxrecon.plans import queries as q
-from taxrecon.plans.run_all import publish_reports, run_all
+from taxrecon.plans.run import TaxRun
+from taxrecon.plans.run_all import materialize_stages, publish_reports, run_all
 from taxrecon.sinks.reports import read_report
 from taxrecon.sinks.versioned import read_current, write_version
 from taxrecon.sources import schemas
@@ -100,3 +101,13 @@ def test_sheet_without_rate_header_fails(spark, scratch):
         out.write("Section,Rte,Rate for individual,Limit 1,Limit 2\n194C,2,1,100000,30000\n")
     with pytest.raises(ValueError, match="Rate"):
         read_rule_sheet(spark, f"{scratch}/rates.csv", "withholding_rates")
+
+
+def test_stored_stages_give_the_same_reports_without_recomputing_them(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    plain, root = TaxRun.from_dir(spark, base).reports(), f"{scratch}/stages"
+    stored = materialize_stages(TaxRun.from_dir(spark, base), root).reports()
+    for name in ("expenses", "unassigned_expense_lines", "missing_pan_vendors", "rejected_filing_rows", "vendor_pan_summary"):
+        assert sorted(map(str, stored[name].collect())) == sorted(map(str, plain[name].collect())), name
+    for name in ("vendor_books_summary", "final_control_totals", "filed_deductions", "rejected_filing_rows"):
+        assert all(root in path for path in stored[name].inputFiles()), name
