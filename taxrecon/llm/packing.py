@@ -9,9 +9,13 @@ inside each task over groups of documents: no token crosses the network, and mem
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import attrgetter
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -24,13 +28,19 @@ from pyspark.sql import functions as F
 from taxrecon.llm.frames import slices
 
 END_ID = 2
+# Letters that stay single characters when lowered and composed.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(punctuation)}]*)").fullmatch
+_ID = attrgetter("id")
 
 
 class WordEncoder:
     """Token ids of whole texts, made from the remembered ids of their words.
 
     White space always ends a token and is dropped by this tokenizer family, and letters are
-    lowered, so the ids of a text are those of its lowered words in a row.
+    lowered, so the ids of a text are those of its lowered words in a row. Most words are plain letters,
+    perhaps with marks at their end. The tokenizer would neither change nor cut the letters, so its
+    model gets them directly; this takes a third of the time and gives the same ids.
     """
 
     def __init__(self, path: str, most_words: int):
@@ -40,6 +50,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.most_words = most_words
+        self.model = self.tokenizer.model
+        self.symbols = self._plain_letters()
+
+    def _plain_letters(self) -> dict[int, str]:
+        """How the model spells each plain letter; none if this tokenizer treats them in another way."""
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normal is None or cut is None or self.tokenizer.post_processor is not None:
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in cut.pre_tokenize_str(normal.normalize_str(text))]
+
+        spelt = {ord(c): "".join(pieces(c)) for c in _LETTERS}
+        whole = _LETTERS.translate(spelt)
+        same = all(pieces(_LETTERS + marks) == [whole, *pieces(marks)] for marks in ("", punctuation, *punctuation))
+        return spelt if same else {}
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids, in any order."""
+        others, marked = [], []
+        for word in words if self.symbols else ():
+            if word.isascii() and word.isalpha():
+                yield word, array("I", map(_ID, self.model.tokenize(word.translate(self.symbols)))).tobytes()
+            elif plain := _PLAIN_WORD(word):
+                marked.append(plain)
+            else:
+                others.append(word)
+        marks = list({plain[2] for plain in marked})
+        ends = dict(zip(marks, self._encode(marks)))
+        for plain in marked:
+            ids = self.known.get(plain[1])
+            if ids is None:
+                ids = array("I", map(_ID, self.model.tokenize(plain[1].translate(self.symbols)))).tobytes()
+            yield plain[0], ids + ends[plain[2]]
+        others = others if self.symbols else words
+        yield from zip(others, self._encode(others))
 
     def _encode(self, batch: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
@@ -50,13 +96,15 @@ class WordEncoder:
         column = pc.fill_null(column, "")
         words = pc.ascii_split_whitespace(pc.ascii_lower(column))
         places = words.flatten().dictionary_encode()
-        own = places.dictionary.to_pylist()
-        new = [w for w in own if w not in self.known]
+        own = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, own))
+        missing = [i for i, known in enumerate(ids) if known is None]
+        new = dict(self._encode_words([own[i] for i in missing]))
+        for i in missing:
+            ids[i] = new[own[i]]
         if len(self.known) + len(new) > self.most_words:
             self.known.clear()
-            new = own
-        self.known.update(zip(new, self._encode(new)))
-        ids = [self.known[w] for w in own]
+        self.known.update(new)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = sizes.cumsum() - sizes
         place = places.indices.to_numpy()

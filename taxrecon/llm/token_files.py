@@ -76,9 +76,9 @@ def rank_ids(tokens: DataFrame, kind: str, vocabulary: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
-        for batch in batches:
-            for raw in batch.column("ids"):
-                counts += np.bincount(np.frombuffer(raw.as_buffer(), kind), minlength=vocabulary)
+        for batch in slices(batches, "ids"):
+            raw = b"".join(batch.column("ids").to_pylist())
+            counts += np.bincount(np.frombuffer(raw, kind), minlength=vocabulary)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], names=["counts"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

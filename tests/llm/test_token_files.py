@@ -4,9 +4,11 @@ import io
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from taxrecon.llm import token_files
+from taxrecon.llm.packing import WordEncoder
 
 TEXTS = "id long, text string, start string"
 
@@ -37,6 +39,18 @@ def test_files_hold_every_id_in_order(spark, range_bytes):
     assert (spark.read.parquet(f"{folder}/manifest").count() > 1) == (range_bytes == 2000)
 
 
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, sent = WordEncoder(path, 5), []
+    encode = words._encode
+    monkeypatch.setattr(words, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    texts = ["Haus naïve, (the) señor... ÑU", "haus don't it's. straße!? ÿ' señor q̈. İx e\u0301a क़. the_ 'the", None, "<|endoftext|>, the"]
+    for _ in range(2):
+        got = [np.frombuffer(raw, "<u4").tolist() + [2] for raw in words.encode(pa.array(texts))]
+        assert got == [true_ids(path, text) for text in texts]
+    assert not {"haus", "naïve,", "señor...", "señor", "straße!?", "the_"} & set(sent)
+
+
 def test_no_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = token_files.write_tokens(spark.createDataFrame([], TEXTS), "id", "text", path)
