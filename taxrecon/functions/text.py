@@ -12,6 +12,7 @@ pipeline uses one of a few fixed keys, and they must not be mixed up:
 
 from __future__ import annotations
 
+import string
 import sys
 from collections.abc import Sequence
 
@@ -64,9 +65,13 @@ def normalize_ledger(c: Column | str) -> Column:
     ``Staff Salary A/c`` becomes ``staff salary ac``; a name without any ASCII letter or digit
     becomes ``''``; NULL stays NULL.
     """
-    kept = F.regexp_replace(F.lower(_col(c)), f"[^a-z0-9{WS_CLASS}]", "")
-    single = F.regexp_replace(kept, f"{WS}+", " ")
-    return F.btrim(single, F.lit(" "))
+    # Replacing by pattern is slow, so only names that still need it after plain replacements get it.
+    # Characters past the end of the replacement are deleted.
+    plain = F.translate(F.lower(_col(c)), WHITESPACE + string.punctuation, " " * len(WHITESPACE))
+    for _ in range(2):
+        plain = F.replace(plain, F.lit("  "), F.lit(" "))
+    rest = F.regexp_replace(F.regexp_replace(plain, "[^a-z0-9 ]+", ""), " {2,}", " ")
+    return F.btrim(F.when(plain.rlike("[^a-z0-9 ]|  "), rest).otherwise(plain), F.lit(" "))
 
 
 def contains_word(c: Column | str, word: str) -> Column:

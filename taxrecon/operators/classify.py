@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from taxrecon.config import CLASSIFIER_BATCH_SIZE, NO_SECTION
 from taxrecon.functions import is_blank, normalize_ledger, strip
 from taxrecon.operators.lines import is_expense_group
-from taxrecon.operators.scan import sequence_number
+from taxrecon.operators.scan import sequence_number, stored
 
 
 def cache_rows(section_labels: DataFrame) -> DataFrame:
@@ -250,7 +250,8 @@ def new_cache_rows(daybook: DataFrame, section_labels: DataFrame, parsed_replies
             )
         ).alias("w")
     )
-    todo = unclassified_ledgers(daybook, section_labels).select("ledger_norm")
+    # Stored with their names, as the steps below would otherwise each work out the key of every journal line.
+    todo = stored(unclassified_ledgers(daybook, section_labels), "unclassified-ledgers").select("ledger_norm")
     fresh = best.join(todo, "ledger_norm", "left_semi").select(
         F.col("w.ledger").alias("ledger"),
         F.col("w.section").alias("tds_section"),

@@ -37,6 +37,8 @@ def materialize_stages(run: TaxRun, root: str) -> TaxRun:
     would move them all once more; the published table is."""
     taxed = store(run.expenses.select(*TAXED_COLUMNS), f"{root}/expense_lines_taxed")
     run.use("taxed", taxed).use("expenses", taxed)
+    # Both reports on booked tax need only the vouchers that book some.
+    run.use("profile", store(run.profile.filter("has_tax"), f"{root}/tax_vouchers"))
     run.use("postings", store(run.postings, f"{root}/booked_postings"))
     blocks = run.books.filing_blocks
     runs = store(fl.filing_section_runs(blocks, run.ranges), f"{root}/filing_runs")
@@ -73,7 +75,9 @@ def run_all(
 
     # Ingest: typed line table with source positions; quarantined rows are published too.
     loaded = ingest.ingest_daybook(spark, table_path(base_dir, "daybook_lines"))
-    lines = store(loaded["lines"], f"{out}/line_table", partition_by=("entity",)).withColumn(ROW_TAG, F.col("src_pos"))
+    # Numbering has cut the lines into ranges of few companies each, so they need no further move.
+    lines = store(loaded["lines"], f"{out}/line_table", partition_by=("entity",), gathered=True)
+    lines = lines.withColumn(ROW_TAG, F.col("src_pos"))
 
     # Classify: new labels are written before the section map uses them.
     labels = with_kept_labels(books.labels, out)
@@ -90,7 +94,7 @@ def run_all(
 
     tables = {
         "quarantine": loaded["quarantine"],
-        "repeated_rows": loaded["repeated"],
+        "repeated_rows": ingest.repeated_rows(lines),
         "ledger_master": ingest.ingest_ledger_master(spark, table_path(base_dir, "ledger_accounts")),
         "section_cache": cache,
         **run.reports(),

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from books import LABELS, frame, daybook
+from taxrecon.functions import WHITESPACE, normalize_ledger
 from taxrecon.operators import classify as cl
 from taxrecon.sources import schemas
 
@@ -68,3 +69,22 @@ def test_cache_reads(spark):
     assert (cov["run_keys"], cov["to_classify"]) == (17, 15)
     in_use = {r["seq"]: r["in_use"] for r in cl.cache_in_use(book, cache).collect()}
     assert in_use[1] and in_use[51] and not in_use[2]
+
+
+def test_new_labels_search_the_journal_once(spark):
+    replies = frame(spark, schemas.LABEL_REPLIES, [{"batch_id": 1, "requested": ["Misc 1"], "reply": '{"Misc 1": "194C"}'}])
+    found = cl.new_cache_rows(lines(spark), frame(spark, schemas.SECTION_LABELS, LABELS), cl.parse_classifier_replies(replies))
+    assert [r["ledger"] for r in found.collect()] == ["Misc 1"]
+    assert "ledger_group" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_ledger_key_follows_its_rule(spark):
+    # Made-up names with runs of white space, marks inside and letters outside ASCII.
+    names = [f"Ab{w}{w}-{w}9É{w}&" for w in WHITESPACE] + ["", "-", " \t", "a - - - - - b", "İ K\u0000b", "Staff  Salary A/c ", None]
+
+    def key(name):
+        kept = "".join(c for c in name.lower() if c in "abcdefghijklmnopqrstuvwxyz0123456789" or c.isspace())
+        return " ".join(kept.split())
+
+    rows = spark.createDataFrame([(n,) for n in names], "ledger string").select("ledger", normalize_ledger("ledger").alias("key"))
+    assert [r["key"] for r in rows.collect()] == [None if n is None else key(n) for n in names]
